@@ -1,0 +1,16 @@
+"""Reference SQL kept beside the operators, as an independent statement of
+what each query returns.  The statements are plain SQL over the input tables by
+name (DuckDB dialect) and serve as executable documentation and test oracles."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> reference SQL text, for every ``.sql`` file of the operators."""
+    out: dict[str, str] = {}
+    for entry in resources.files("estatebook.operators").iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
