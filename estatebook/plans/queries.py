@@ -15,6 +15,7 @@ from estatebook.operators import (
     financials,
     invoices,
     monthly,
+    quality,
     receivables,
     work_orders,
 )
@@ -159,3 +160,144 @@ def client_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return monthly.client_monthly_kpis(
         *_t(spark, folder, "monthly_financials", "accounts_receivable", "property_base")
     )
+
+
+# Validation ----------------------------------------------------------------
+
+
+def _inputs(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
+    from estatebook.schemas import TABLE_NAMES
+    from estatebook.sources.catalog import read_catalog
+
+    return read_catalog(spark, folder, names or TABLE_NAMES, missing_ok=True)
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.table_profile(_inputs(spark, folder))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_profile(_inputs(spark, folder))
+
+
+def check_table_contracts(spark: SparkSession, folder: str, expected_rows=None) -> DataFrame:
+    from estatebook.schemas import CONTRACTS
+    from estatebook.sources.catalog import table_path
+
+    present = quality.list_tables(spark, folder)
+    stored = {n: spark.read.parquet(table_path(folder, n)).columns for n in present if n in CONTRACTS}
+    return quality.check_table_contracts(
+        spark, present, stored, row_counts=_inputs(spark, folder), expected_rows=expected_rows
+    )
+
+
+def check_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_duplicate_rows(_inputs(spark, folder))
+
+
+def check_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_nulls(_inputs(spark, folder))
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_primary_keys(_inputs(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(_inputs(spark, folder))
+
+
+def check_date_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_date_parse(_inputs(spark, folder))
+
+
+def check_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_month_coverage(_inputs(spark, folder))
+
+
+def check_formulas(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_formulas(
+        _inputs(spark, folder, ["monthly_financials", "accounts_receivable", "leasing_pipeline"])
+    )
+
+
+def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_ranges(_inputs(spark, folder, ["monthly_financials", "leasing_pipeline", "tenants"]))
+
+
+def check_missing_gl_flag(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_missing_gl_flag(read_table(spark, folder, "vendor_invoices"))
+
+
+def check_late_flag(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_late_flag(read_table(spark, folder, "vendor_invoices"))
+
+
+def check_duplicate_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_duplicate_invoices(read_table(spark, folder, "vendor_invoices"))
+
+
+def check_closed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_closed_dates(read_table(spark, folder, "work_orders"))
+
+
+def check_overdue_flag(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_overdue_flag(read_table(spark, folder, "work_orders"))
+
+
+def recomputed_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.recomputed_monthly_summary(
+        *_t(spark, folder, "monthly_financials", "accounts_receivable", "vendor_invoices", "work_orders")
+    )
+
+
+def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reconcile_summary(
+        read_table(spark, folder, "monthly_summary_inputs"), recomputed_monthly_summary(spark, folder)
+    )
+
+
+def validation_checks(spark: SparkSession, folder: str, expected_rows=None) -> DataFrame:
+    """Every validation check row over the inputs of ``folder``.
+
+    Checks that need a missing table are skipped rather than failing the run.
+    """
+    tables = _inputs(spark, folder)
+    frames = [
+        check_table_contracts(spark, folder, expected_rows),
+        quality.check_duplicate_rows(tables),
+        quality.check_nulls(tables),
+        quality.check_primary_keys(tables),
+        quality.check_foreign_keys(tables, with_sample=False),
+        quality.check_date_parse(tables),
+        quality.check_month_coverage(tables),
+        quality.check_formulas(tables),
+        quality.check_ranges(tables),
+    ]
+    if "vendor_invoices" in tables:
+        inv = tables["vendor_invoices"]
+        frames += [quality.check_missing_gl_flag(inv), quality.check_late_flag(inv), quality.check_duplicate_invoices(inv)]
+    if "work_orders" in tables:
+        wo = tables["work_orders"]
+        frames += [quality.check_closed_dates(wo), quality.check_overdue_flag(wo)]
+    needed = ("monthly_summary_inputs", "monthly_financials", "accounts_receivable", "vendor_invoices", "work_orders")
+    if all(n in tables for n in needed):
+        recomputed = quality.recomputed_monthly_summary(
+            tables["monthly_financials"], tables["accounts_receivable"], tables["vendor_invoices"], tables["work_orders"]
+        )
+        frames.append(quality.reconcile_checks(quality.reconcile_summary(tables["monthly_summary_inputs"], recomputed)))
+    return quality.union_all(frames)
+
+
+def validation_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validation_scorecard(validation_checks(spark, folder))
+
+
+def validation_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validation_exceptions(validation_checks(spark, folder))
+
+
+def narrative_preflight(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.narrative_preflight(
+        read_table(spark, folder, "monthly_summary_inputs"), monthly_management_report(spark, folder)
+    )
