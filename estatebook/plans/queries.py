@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatebook.operators import (
     compliance,
+    dashboards,
     financials,
     invoices,
     monthly,
+    narrative,
     quality,
     receivables,
+    watchlists,
     work_orders,
+    workload,
 )
 from estatebook.sources.catalog import read_table
 
@@ -301,3 +305,137 @@ def narrative_preflight(spark: SparkSession, folder: str) -> DataFrame:
     return quality.narrative_preflight(
         read_table(spark, folder, "monthly_summary_inputs"), monthly_management_report(spark, folder)
     )
+
+
+# Workload, watchlists and BI tables ----------------------------------------
+
+
+def manager_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return workload.manager_workload(
+        budget_variance(spark, folder), ar_aging(spark, folder),
+        work_order_backlog(spark, folder), compliance_findings(spark, folder),
+    )
+
+
+def budget_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    return watchlists.budget_watchlist(budget_variance(spark, folder))
+
+
+def ar_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    return watchlists.ar_watchlist(ar_aging(spark, folder))
+
+
+def vendor_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    return watchlists.vendor_watchlist(invoice_exceptions(spark, folder))
+
+
+def backlog_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    return watchlists.backlog_watchlist(work_order_backlog(spark, folder))
+
+
+def manager_compliance_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    return watchlists.manager_compliance_watchlist(compliance_findings(spark, folder))
+
+
+def finding_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    return watchlists.finding_watchlist(compliance_findings(spark, folder))
+
+
+def top_exposures(spark: SparkSession, folder: str) -> DataFrame:
+    return watchlists.top_exposures(
+        budget_variance(spark, folder), ar_aging(spark, folder),
+        invoice_exceptions(spark, folder), work_order_backlog(spark, folder),
+    )
+
+
+def vendor_exception_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return watchlists.vendor_exception_mix(invoice_exceptions(spark, folder))
+
+
+def monthly_kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return watchlists.monthly_kpi_trend(monthly_management_report(spark, folder))
+
+
+def dashboard_executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.dashboard_executive_kpis(monthly_management_report(spark, folder))
+
+
+def dashboard_budget_variance(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.dashboard_budget_variance(budget_variance(spark, folder))
+
+
+def dashboard_ar_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.dashboard_ar_risk(ar_aging(spark, folder))
+
+
+def dashboard_invoice_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.dashboard_invoice_exceptions(invoice_exceptions(spark, folder))
+
+
+def dashboard_work_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.dashboard_work_order_backlog(work_order_backlog(spark, folder))
+
+
+def dashboard_compliance_findings(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.dashboard_compliance_findings(compliance_findings(spark, folder))
+
+
+def dashboard_manager_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.dashboard_manager_workload(manager_workload(spark, folder))
+
+
+# Narrative -----------------------------------------------------------------
+
+
+def month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    return narrative.month_over_month(monthly_management_report(spark, folder))
+
+
+def formatted_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return narrative.formatted_kpis(monthly_management_report(spark, folder))
+
+
+def operating_risk_level(spark: SparkSession, folder: str) -> DataFrame:
+    return narrative.operating_risk_level(monthly_management_report(spark, folder))
+
+
+def manager_risk_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return narrative.manager_risk_levels(manager_monthly_management_report(spark, folder))
+
+
+def executive_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return narrative.executive_snapshot(monthly_management_report(spark, folder))
+
+
+def latest_kpi_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return narrative.latest_kpi_snapshot(monthly_management_report(spark, folder))
+
+
+def financial_risk_notes(spark: SparkSession, folder: str) -> DataFrame:
+    return narrative.financial_risk_notes(monthly_management_report(spark, folder))
+
+
+def ar_follow_up_notes(spark: SparkSession, folder: str) -> DataFrame:
+    return narrative.ar_follow_up_notes(monthly_management_report(spark, folder))
+
+
+def vendor_review_notes(spark: SparkSession, folder: str) -> DataFrame:
+    return narrative.vendor_review_notes(monthly_management_report(spark, folder))
+
+
+def operations_notes(spark: SparkSession, folder: str) -> DataFrame:
+    return narrative.operations_notes(monthly_management_report(spark, folder))
+
+
+def follow_up_questions(spark: SparkSession, folder: str) -> DataFrame:
+    return narrative.follow_up_questions(monthly_management_report(spark, folder))
+
+
+def monthly_narrative(spark: SparkSession, folder: str) -> DataFrame:
+    return narrative.monthly_narrative(monthly_management_report(spark, folder))
+
+
+def manager_monthly_narrative(spark: SparkSession, folder: str) -> DataFrame:
+    return narrative.monthly_narrative(
+        manager_monthly_management_report(spark, folder), groups=["property_manager_name"]
+    )
