@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from estatebook.functions.formatting import short_label
 from estatebook.operators.quality import union_all
 
-A, D = F.asc_nulls_last, F.desc_nulls_last
+A, D = F.asc_nulls_last, F.desc_nulls_last  # ascending / descending, nulls last
 
 
 def budget_watchlist(budget: DataFrame, n: int = 10) -> DataFrame:
@@ -40,13 +40,13 @@ def ar_watchlist(ar: DataFrame, n: int = 12) -> DataFrame:
     )
 
 
-VENDOR_ORDER = (
-    D("exception_invoice_count"), D("exception_rate_pct"), D("total_invoice_amount"), A("vendor_id"), A("vendor_name"),
-)
+def vendor_order() -> list:
+    return [D("exception_invoice_count"), D("exception_rate_pct"), D("total_invoice_amount"),
+            A("vendor_id"), A("vendor_name")]
 
 
 def vendor_watchlist(vendors: DataFrame, n: int = 10) -> DataFrame:
-    return vendors.orderBy(*VENDOR_ORDER).limit(n).select(
+    return vendors.orderBy(*vendor_order()).limit(n).select(
         "vendor_id", "vendor_name", "default_invoice_category", "invoice_count", "total_invoice_amount",
         "exception_invoice_count", "exception_rate_pct", "late_payment_count", "potential_duplicate_review_count",
         "missing_gl_code_count", "pending_approval_count", "rejected_invoice_count", "vendor_exception_status",

@@ -30,21 +30,38 @@ def _fs(spark: SparkSession, path: str):
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
-    """(stem, full path, size) of every ``*.csv`` directly inside ``folder``."""
+    """(stem, path, size) of every ``*.csv`` entry directly inside ``folder``.
+
+    An entry may be a single file or a folder of part files written by Spark.
+    """
     p, fs = _fs(spark, folder)
     if not fs.exists(p):
         raise FileNotFoundError(f"CSV folder not found: {folder}")
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isFile() and name.endswith(".csv"):
-            out.append((name[: -len(".csv")], status.getPath().toString(), int(status.getLen())))
+        if name.endswith(".csv"):
+            size = int(status.getLen()) if status.isFile() else int(fs.getContentSummary(status.getPath()).getLength())
+            out.append((name[: -len(".csv")], status.getPath().toString(), size))
     return sorted(out)
 
 
+def _first_data_file(spark: SparkSession, path: str):
+    p, fs = _fs(spark, path)
+    if fs.getFileStatus(p).isFile():
+        return p, fs
+    parts = sorted(
+        (s.getPath() for s in fs.listStatus(p) if s.isFile() and not s.getPath().getName().startswith(("_", "."))),
+        key=lambda x: x.getName(),
+    )
+    return (parts[0] if parts else None), fs
+
+
 def read_header(spark: SparkSession, path: str) -> list[str] | None:
     """Field names of the first line, byte-order mark removed; None for an empty file."""
-    p, fs = _fs(spark, path)
+    p, fs = _first_data_file(spark, path)
+    if p is None:
+        return None
     stream = fs.open(p)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
@@ -138,17 +155,16 @@ def catalog_summary(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
 def bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line whose field count differs from its file's header.
 
-    Lines are numbered without a global sort: each split's rows carry
-    consecutive ids, per-split counts give each split's starting line, and the
-    small per-split table is joined back.  Fields are counted as delimiters
-    outside quoted fields plus one.  An empty file, or one whose first line is
-    not its table's header, gives one row with line 0 and field count 0.
+    Lines are numbered without a global sort: within one file split the rows
+    carry consecutive ids, per-split counts give each split's first line, and
+    that small per-split table is broadcast back.  Fields are counted as the
+    delimiters outside quoted fields plus one.  An empty file, or one whose
+    first line is not its table's header, gives one row with line 0 and field
+    count 0.  A ``<table>.csv`` folder of part files reports each part as
+    ``<table>.csv/<part>``.
     """
     files = list_csv_files(spark, folder)
     schema = "file_name string, line_number bigint, field_count int, expected_count int"
-    if not files:
-        return spark.createDataFrame([], schema)
-    paths = [p for _, p, size in files if size > 0]
     problems = []
     for stem, path, size in files:
         header = read_header(spark, path) if size > 0 else None
@@ -156,14 +172,25 @@ def bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
         if header is None or (contract is not None and header[:1] != contract.column_names[:1]):
             problems.append((f"{stem}.csv", 0, 0, 0 if header is None else len(header)))
     missing = spark.createDataFrame(problems, schema)
-    if not paths:
+    skipped = {p[0] for p in problems}
+    entries = [(f"{stem}.csv", path.rstrip("/")) for stem, path, size in files
+               if size > 0 and f"{stem}.csv" not in skipped]
+    if not entries:
         return missing
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    label = F.lit(None).cast("string")
+    for name, path in entries:
+        label = (
+            F.when(F.col("file_path") == path, F.lit(name))
+            .when(F.col("file_path").startswith(path + "/"),
+                  F.concat(F.lit(name + "/"), F.substring_index(F.col("file_path"), "/", -1)))
+            .otherwise(label)
+        )
+    lines = spark.read.text([p for _, p in entries]).select(
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("mid"),
         F.regexp_replace("value", "^" + BOM, "").alias("value"),
-    )
+    ).withColumn("file_name", label)
     splits = lines.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"), F.min("mid").alias("first"))
     w = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("start", F.coalesce(F.sum("n").over(w), F.lit(0)))
@@ -171,13 +198,14 @@ def bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     numbered = numbered.select(
         "file_name",
         (F.col("start") + F.col("mid") - F.col("first")).alias("line_index"),
-        (F.size(F.split(F.regexp_replace("value", QUOTED_FIELD, ""), ",", -1))).cast("int").alias("field_count"),
+        F.size(F.split(F.regexp_replace("value", QUOTED_FIELD, ""), ",", -1)).cast("int").alias("field_count"),
     )
     headers = numbered.where(F.col("line_index") == 0).select("file_name", F.col("field_count").alias("expected_count"))
-    data = numbered.where(F.col("line_index") > 0)
-    bad = data.join(F.broadcast(headers), "file_name").where(F.col("field_count") != F.col("expected_count"))
-    known_bad = [p[0] for p in problems]
-    bad = bad.where(~F.col("file_name").isin(known_bad)) if known_bad else bad
+    bad = (
+        numbered.where(F.col("line_index") > 0)
+        .join(F.broadcast(headers), "file_name")
+        .where(F.col("field_count") != F.col("expected_count"))
+    )
     return bad.select(
         "file_name", F.col("line_index").alias("line_number"), "field_count", "expected_count"
     ).unionByName(missing)
