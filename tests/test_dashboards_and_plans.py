@@ -62,8 +62,8 @@ def test_scans_prune_columns(spark, sf001):
     import re
 
     plan = queries.monthly_invoice_metrics(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
-    fields = {f.split(":")[0] for f in schema.split(",")}
+    scanned = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
+    fields = {f.split("#")[0] for f in scanned.split(",")}
     assert fields == {"invoice_date", "invoice_amount", "approval_status", "late_payment_flag",
                       "potential_duplicate_invoice_flag", "missing_gl_code_flag", "compliance_flag"}
 
