@@ -44,6 +44,33 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+class Rule:
+    """One row-level check: an aggregate counting failing rows of one table."""
+
+    def __init__(self, area: str, check: str, failures: Column, bad: str = "FAIL", detail: str = "failing rows",
+                 only_when_failing: bool = False):
+        self.area, self.check, self.failures, self.bad = area, check, failures, bad
+        self.detail, self.only_when_failing = detail, only_when_failing
+
+
+def evaluate_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """All ``rules`` of one table in a single aggregate, stacked into check rows."""
+    agg = df.agg(*[r.failures.cast("long").alias(f"r{i}") for i, r in enumerate(rules)])
+    spec = ", ".join(
+        f"'{r.area}', '{r.check.replace(chr(39), chr(39) * 2)}', '{r.bad}', '{r.detail}', "
+        f"{'true' if r.only_when_failing else 'false'}, r{i}"
+        for i, r in enumerate(rules)
+    )
+    long = agg.selectExpr(f"stack({len(rules)}, {spec}) as (area, check, bad, detail_text, only_failing, failures)")
+    return long.where(~F.col("only_failing") | (F.col("failures") > 0)).select(
+        "area",
+        "check",
+        F.when(F.col("failures") == 0, F.lit("PASS")).otherwise(F.col("bad")).alias("status"),
+        "failures",
+        F.concat(F.col("failures").cast("string"), F.lit(" "), F.col("detail_text")).alias("detail"),
+    )
+
+
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -190,28 +217,20 @@ def check_duplicate_rows(tables: Mapping[str, DataFrame], warn_tables: Sequence[
     return union_all(frames)
 
 
+def null_rules(name: str, df: DataFrame, contracts: Mapping[str, TableContract] = CONTRACTS) -> list[Rule]:
+    declared = [c for c in contracts[name].nullable if c in df.columns]
+    others = [c for c in df.columns if c not in declared]
+    nulls = lambda cols: reduce(lambda a, b: a + b, [_count_if(F.col(_q(c)).isNull()) for c in cols], F.lit(0))
+    rules = [Rule(name, "unexpected null values", nulls(others), "FAIL", "null cells in required columns")]
+    if declared:
+        rules.append(Rule(name, "documented nullable fields", nulls(declared), "WARN",
+                          "null cells in " + ", ".join(declared), only_when_failing=True))
+    return rules
+
+
 def check_nulls(tables: Mapping[str, DataFrame], contracts: Mapping[str, TableContract] = CONTRACTS) -> DataFrame:
     """Nulls in undeclared columns fail; nulls in declared nullable columns warn."""
-    frames = []
-    for name, df in tables.items():
-        declared = [c for c in contracts[name].nullable if c in df.columns]
-        others = [c for c in df.columns if c not in declared]
-        nulls = null_counts(df)
-        undeclared = reduce(lambda a, b: a + b, [F.col(_q(c)) for c in others], F.lit(0))
-        frames.append(check_row(nulls, name, "unexpected null values", undeclared, "FAIL",
-                                F.concat(undeclared.cast("string"), F.lit(" null cells in required columns"))))
-        if declared:
-            documented = reduce(lambda a, b: a + b, [F.col(_q(c)) for c in declared])
-            frames.append(
-                nulls.where(documented > 0).select(
-                    F.lit(name).alias("area"),
-                    F.lit("documented nullable fields").alias("check"),
-                    F.lit("WARN").alias("status"),
-                    documented.cast("long").alias("failures"),
-                    F.concat(documented.cast("string"), F.lit(" null cells in " + ", ".join(declared))).alias("detail"),
-                )
-            )
-    return union_all(frames)
+    return union_all([evaluate_rules(df, null_rules(name, df, contracts)) for name, df in tables.items()])
 
 
 def check_primary_keys(tables: Mapping[str, DataFrame], contracts: Mapping[str, TableContract] = CONTRACTS) -> DataFrame:
@@ -266,30 +285,19 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], with_sample: bool = True
 # Values --------------------------------------------------------------------
 
 
+def date_rules(name: str, contracts: Mapping[str, TableContract] = CONTRACTS) -> list[Rule]:
+    contract = contracts[name]
+    rules = [Rule(name, f"date parse: {c}", _count_if(F.col(c).isNotNull() & ~valid_year(c)), "FAIL",
+                  "values do not parse") for c in contract.year_columns]
+    rules += [Rule(name, f"date parse: {c}", _count_if(F.col(c).isNotNull() & iso_date(c).isNull()), "FAIL",
+                   "values do not parse") for c in contract.date_columns]
+    return rules
+
+
 def check_date_parse(tables: Mapping[str, DataFrame], contracts: Mapping[str, TableContract] = CONTRACTS) -> DataFrame:
     """Non-null date text that is not a real ``yyyy-MM-dd`` date, and years outside 1000..9999."""
-    frames = []
-    for name, df in tables.items():
-        contract = contracts[name]
-        exprs = {}
-        for c in contract.year_columns:
-            exprs[c] = _count_if(F.col(c).isNotNull() & ~valid_year(c))
-        for c in contract.date_columns:
-            exprs[c] = _count_if(F.col(c).isNotNull() & iso_date(c).isNull())
-        if not exprs:
-            continue
-        agg = df.agg(*[e.alias(c) for c, e in exprs.items()])
-        long = _stack(agg, [(c, c) for c in exprs], ("column_name", "failures"))
-        frames.append(
-            long.select(
-                F.lit(name).alias("area"),
-                F.concat(F.lit("date parse: "), F.col("column_name")).alias("check"),
-                _status(F.col("failures")).alias("status"),
-                F.col("failures").cast("long").alias("failures"),
-                F.concat(F.col("failures").cast("string"), F.lit(" values do not parse")).alias("detail"),
-            )
-        )
-    return union_all(frames)
+    return union_all([evaluate_rules(df, date_rules(name, contracts)) for name, df in tables.items()
+                      if date_rules(name, contracts)])
 
 
 def reporting_months(year: int = 2025) -> tuple[str, ...]:
@@ -347,53 +355,69 @@ FORMULAS = {
 }
 
 
+def formula_rules(name: str, tolerance: str = "0.02") -> list[Rule]:
+    rules = []
+    for label, stored, (a, op, b) in FORMULAS.get(name, ()):
+        expected = F.col(a) - F.col(b) if op == "-" else F.col(a) * F.col(b)
+        rules.append(Rule(name, label, _count_if(~close_enough(F.col(stored), expected, tolerance)), "FAIL",
+                          f"rows off by more than {tolerance}"))
+    return rules
+
+
 def check_formulas(tables: Mapping[str, DataFrame], tolerance: str = "0.02") -> DataFrame:
     """Stored derived money columns against their formulas, within two cents."""
-    frames = []
-    for name, formulas in FORMULAS.items():
-        if name not in tables:
-            continue
-        aggs = []
-        for i, (_, stored, (a, op, b)) in enumerate(formulas):
-            expected = F.col(a) - F.col(b) if op == "-" else F.col(a) * F.col(b)
-            aggs.append(_count_if(~close_enough(F.col(stored), expected, tolerance)).alias(f"f{i}"))
-        agg = tables[name].agg(*aggs)
-        for i, (label, _, _) in enumerate(formulas):
-            frames.append(check_row(agg, name, label, F.col(f"f{i}"), "FAIL",
-                                    F.concat(F.col(f"f{i}").cast("string"), F.lit(f" rows off by more than {tolerance}"))))
-    return union_all(frames)
+    return union_all([evaluate_rules(tables[n], formula_rules(n, tolerance)) for n in FORMULAS if n in tables])
+
+
+RANGE_RULES = {
+    "monthly_financials": lambda: [Rule("monthly_financials", "occupancy_rate between 0 and 1",
+                                        _count_if((F.col("occupancy_rate") < 0) | (F.col("occupancy_rate") > 1)),
+                                        "FAIL", "rows out of range")],
+    "leasing_pipeline": lambda: [Rule("leasing_pipeline", "probability between 0 and 1",
+                                      _count_if((F.col("probability") < 0) | (F.col("probability") > 1)),
+                                      "FAIL", "rows out of range")],
+    "tenants": lambda: [Rule("tenants", "lease_end_date on or after lease_start_date",
+                             _count_if(iso_date("lease_end_date") < iso_date("lease_start_date")),
+                             "FAIL", "leases end before they start")],
+}
 
 
 def check_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Occupancy and probability in [0, 1]; leases do not end before they start."""
-    frames = []
-    bounds = (
-        ("monthly_financials", "occupancy_rate", "occupancy_rate between 0 and 1"),
-        ("leasing_pipeline", "probability", "probability between 0 and 1"),
-    )
-    for name, col, label in bounds:
-        if name in tables:
-            agg = tables[name].agg(_count_if((F.col(col) < 0) | (F.col(col) > 1)).alias("f"))
-            frames.append(check_row(agg, name, label, F.col("f"), "FAIL",
-                                    F.concat(F.col("f").cast("string"), F.lit(" rows out of range"))))
-    if "tenants" in tables:
-        agg = tables["tenants"].agg(_count_if(iso_date("lease_end_date") < iso_date("lease_start_date")).alias("f"))
-        frames.append(check_row(agg, "tenants", "lease_end_date on or after lease_start_date", F.col("f"), "FAIL",
-                                F.concat(F.col("f").cast("string"), F.lit(" leases end before they start"))))
-    return union_all(frames)
+    return union_all([evaluate_rules(tables[n], RANGE_RULES[n]()) for n in RANGE_RULES if n in tables])
+
+
+def invoice_flag_rules() -> list[Rule]:
+    late_expected = F.coalesce(iso_date("paid_date") > iso_date("due_date"), F.lit(False))
+    return [
+        Rule("vendor_invoices", "missing_gl_code_flag matches null gl_code",
+             _count_if(truthy("missing_gl_code_flag") != F.col("gl_code").isNull()), "FAIL",
+             "flags disagree with gl_code"),
+        Rule("vendor_invoices", "late_payment_flag matches paid_date > due_date",
+             _count_if(F.col("paid_date").isNotNull() & (truthy("late_payment_flag") != late_expected)), "FAIL",
+             "paid invoices with a wrong late flag"),
+    ]
+
+
+def work_order_rules() -> list[Rule]:
+    closed = F.coalesce(F.col("status") == "Closed", F.lit(False))
+    overdue_expected = F.coalesce(F.col("days_to_close") > F.col("sla_days"), F.lit(False))
+    return [
+        Rule("work_orders", "closed_date aligns to work order status",
+             _count_if(closed & F.col("closed_date").isNull()) + _count_if(~closed & F.col("closed_date").isNotNull()),
+             "FAIL", "orders with a misplaced closing date"),
+        Rule("work_orders", "overdue_flag matches days_to_close > sla_days",
+             _count_if(closed & (truthy("overdue_flag") != overdue_expected)), "FAIL",
+             "closed orders with a wrong overdue flag"),
+    ]
 
 
 def check_missing_gl_flag(invoices: DataFrame) -> DataFrame:
-    agg = invoices.agg(_count_if(truthy("missing_gl_code_flag") != F.col("gl_code").isNull()).alias("f"))
-    return check_row(agg, "vendor_invoices", "missing_gl_code_flag matches null gl_code", F.col("f"), "FAIL",
-                     F.concat(F.col("f").cast("string"), F.lit(" flags disagree with gl_code")))
+    return evaluate_rules(invoices, invoice_flag_rules()[:1])
 
 
 def check_late_flag(invoices: DataFrame) -> DataFrame:
-    expected = F.coalesce(iso_date("paid_date") > iso_date("due_date"), F.lit(False))
-    agg = invoices.where(F.col("paid_date").isNotNull()).agg(_count_if(truthy("late_payment_flag") != expected).alias("f"))
-    return check_row(agg, "vendor_invoices", "late_payment_flag matches paid_date > due_date", F.col("f"), "FAIL",
-                     F.concat(F.col("f").cast("string"), F.lit(" paid invoices with a wrong late flag")))
+    return evaluate_rules(invoices, invoice_flag_rules()[1:])
 
 
 def check_duplicate_invoices(invoices: DataFrame) -> DataFrame:
@@ -409,19 +433,28 @@ def check_duplicate_invoices(invoices: DataFrame) -> DataFrame:
 
 
 def check_closed_dates(work_orders: DataFrame) -> DataFrame:
-    closed = F.coalesce(F.col("status") == "Closed", F.lit(False))
-    agg = work_orders.agg(
-        (_count_if(closed & F.col("closed_date").isNull()) + _count_if(~closed & F.col("closed_date").isNotNull())).alias("f")
-    )
-    return check_row(agg, "work_orders", "closed_date aligns to work order status", F.col("f"), "FAIL",
-                     F.concat(F.col("f").cast("string"), F.lit(" orders with a misplaced closing date")))
+    return evaluate_rules(work_orders, work_order_rules()[:1])
 
 
 def check_overdue_flag(work_orders: DataFrame) -> DataFrame:
-    expected = F.coalesce(F.col("days_to_close") > F.col("sla_days"), F.lit(False))
-    agg = work_orders.where(F.col("status") == "Closed").agg(_count_if(truthy("overdue_flag") != expected).alias("f"))
-    return check_row(agg, "work_orders", "overdue_flag matches days_to_close > sla_days", F.col("f"), "FAIL",
-                     F.concat(F.col("f").cast("string"), F.lit(" closed orders with a wrong overdue flag")))
+    return evaluate_rules(work_orders, work_order_rules()[1:])
+
+
+def row_rules(name: str, df: DataFrame, contracts: Mapping[str, TableContract] = CONTRACTS) -> list[Rule]:
+    """Every row-level rule of one table, to be evaluated in one scan."""
+    rules = null_rules(name, df, contracts) + date_rules(name, contracts) + formula_rules(name)
+    if name in RANGE_RULES:
+        rules += RANGE_RULES[name]()
+    if name == "vendor_invoices":
+        rules += invoice_flag_rules()
+    if name == "work_orders":
+        rules += work_order_rules()
+    return rules
+
+
+def row_level_checks(tables: Mapping[str, DataFrame], contracts: Mapping[str, TableContract] = CONTRACTS) -> DataFrame:
+    """Null, date, formula, range and flag checks of all tables: one aggregate per table."""
+    return union_all([evaluate_rules(df, row_rules(name, df, contracts)) for name, df in tables.items()])
 
 
 # Results -------------------------------------------------------------------

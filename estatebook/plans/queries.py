@@ -270,20 +270,13 @@ def validation_checks(spark: SparkSession, folder: str, expected_rows=None) -> D
     frames = [
         check_table_contracts(spark, folder, expected_rows),
         quality.check_duplicate_rows(tables),
-        quality.check_nulls(tables),
+        quality.row_level_checks(tables),
         quality.check_primary_keys(tables),
         quality.check_foreign_keys(tables, with_sample=False),
-        quality.check_date_parse(tables),
         quality.check_month_coverage(tables),
-        quality.check_formulas(tables),
-        quality.check_ranges(tables),
     ]
     if "vendor_invoices" in tables:
-        inv = tables["vendor_invoices"]
-        frames += [quality.check_missing_gl_flag(inv), quality.check_late_flag(inv), quality.check_duplicate_invoices(inv)]
-    if "work_orders" in tables:
-        wo = tables["work_orders"]
-        frames += [quality.check_closed_dates(wo), quality.check_overdue_flag(wo)]
+        frames.append(quality.check_duplicate_invoices(tables["vendor_invoices"]))
     needed = ("monthly_summary_inputs", "monthly_financials", "accounts_receivable", "vendor_invoices", "work_orders")
     if all(n in tables for n in needed):
         recomputed = quality.recomputed_monthly_summary(
