@@ -194,7 +194,7 @@ def bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     splits = lines.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"), F.min("mid").alias("first"))
     w = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("start", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    numbered = lines.join(F.broadcast(splits.select("file_name", "block", "first", "start")), ["file_name", "block"])
+    numbered = lines.join(splits.select("file_name", "block", "first", "start"), ["file_name", "block"])
     numbered = numbered.select(
         "file_name",
         (F.col("start") + F.col("mid") - F.col("first")).alias("line_index"),
@@ -203,7 +203,7 @@ def bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     headers = numbered.where(F.col("line_index") == 0).select("file_name", F.col("field_count").alias("expected_count"))
     bad = (
         numbered.where(F.col("line_index") > 0)
-        .join(F.broadcast(headers), "file_name")
+        .join(headers, "file_name")
         .where(F.col("field_count") != F.col("expected_count"))
     )
     return bad.select(

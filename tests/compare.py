@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with a DuckDB reference query."""
+"""Multiset comparison of a Spark result with a DuckDB statement of the same query."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def compare(df, folder: str, sql: str) -> list[str]:
-    """Differences between the Spark DataFrame and the reference; empty when equal."""
+    """Differences between the Spark DataFrame and the statement; empty when equal."""
     cols, ref = duckdb_rows(folder, sql)
     problems = []
     if list(df.columns) != list(cols):
