@@ -157,7 +157,7 @@ def bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     Lines are numbered without a global sort: within one file split the rows
     carry consecutive ids, per-split counts give each split's first line, and
-    that small per-split table is broadcast back.  Fields are counted as the
+    that per-split table (one row per split) is joined back.  Fields are counted as the
     delimiters outside quoted fields plus one.  An empty file, or one whose
     first line is not its table's header, gives one row with line 0 and field
     count 0.  A ``<table>.csv`` folder of part files reports each part as
