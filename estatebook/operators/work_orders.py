@@ -4,12 +4,13 @@ Active orders have a non-null status other than exactly ``Closed``.  Critical
 and High counts include closed orders, so a property with no backlog can still
 need an immediate review.
 
-The report is built from partial aggregates per (property, category, vendor).
-The partial step is map-side combined, so a property holding a large share of
-all orders shuffles one row per category and vendor; the roll-up then yields the
-per-property counts, the distinct vendor count and the largest active category
-from the same partials.  The streaming backlog keeps exactly these partials as
-its state.
+The batch report aggregates once to (property, category) grain, map-side
+combined, so a property holding a large share of all orders shuffles one row per
+category and partition.  A single roll-up of that result gives every
+per-property count and the largest active category; distinct vendors come from
+a narrow (property, vendor) branch, and the two property-grain results join
+without another shuffle.  The streaming backlog keeps (property, category,
+vendor) partials as its state and finishes them with the same roll-up.
 """
 
 from __future__ import annotations
@@ -31,14 +32,11 @@ def _count_if(c: Column) -> Column:
     return F.sum(F.when(c, 1).otherwise(0)).cast("long")
 
 
-def backlog_partials(work_orders: DataFrame) -> DataFrame:
-    """Work-order measures per (property_id, work_order_category, vendor_id)."""
+def _measures(active: Column, overdue: Column) -> list[Column]:
     status = F.col("status")
-    active = is_active()
-    overdue = truthy("overdue_flag")
     closed = status == "Closed"
     closed_days = F.when(closed, F.col("days_to_close"))
-    return work_orders.groupBy("property_id", "work_order_category", "vendor_id").agg(
+    return [
         F.count(F.lit(1)).alias("total_work_orders"),
         _count_if(active).alias("active_backlog_count"),
         _count_if(status == "Open").alias("open_work_orders"),
@@ -52,7 +50,12 @@ def backlog_partials(work_orders: DataFrame) -> DataFrame:
         F.sum(closed_days).alias("closed_days_sum"),
         F.count(closed_days).alias("closed_days_n"),
         F.max(iso_date("opened_date")).alias("latest_opened_date"),
-    )
+    ]
+
+
+def backlog_partials(work_orders: DataFrame, keys: tuple[str, ...] = ("property_id", "work_order_category", "vendor_id")) -> DataFrame:
+    """Work-order measures per ``keys`` (by default property, category and vendor)."""
+    return work_orders.groupBy(*keys).agg(*_measures(is_active(), truthy("overdue_flag")))
 
 
 COUNT_COLUMNS = (
@@ -68,16 +71,39 @@ COUNT_COLUMNS = (
 )
 
 
-def largest_category_from_partials(partials: DataFrame) -> DataFrame:
-    """Per property with active orders: the commonest active category and its count.
+def _roll_up(category_level: DataFrame) -> DataFrame:
+    """Per property from (property, category) measures: every count, and the
+    commonest active category (ties to the first name) as ``min`` over the
+    struct (negated count, name) of categories with active orders."""
+    active = F.col("active_backlog_count")
+    best = F.min(F.when(active > 0, F.struct((-active).alias("neg_n"), F.col("work_order_category").alias("cat"))))
+    return category_level.groupBy("property_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS],
+        F.sum("estimated_cost_sum").alias("estimated_cost_sum"),
+        F.sum("closed_days_sum").alias("closed_days_sum"),
+        F.sum("closed_days_n").alias("closed_days_n"),
+        F.max("latest_opened_date").alias("latest_opened_date"),
+        best.alias("_best"),
+    ).select(
+        "*",
+        F.col("_best.cat").alias("largest_active_backlog_category"),
+        (-F.col("_best.neg_n")).cast("long").alias("largest_active_backlog_count"),
+    ).drop("_best")
+
+
+def _sum_to_categories(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("property_id", "work_order_category").agg(
+        *[F.sum(c).alias(c) for c in (*COUNT_COLUMNS, "estimated_cost_sum", "closed_days_sum", "closed_days_n")],
+        F.max("latest_opened_date").alias("latest_opened_date"),
+    )
+
 
-    Ties go to the category name that sorts first; ``min`` over the struct
-    (negated count, name) picks it without a window.
-    """
+def top_backlog_category(work_orders: DataFrame) -> DataFrame:
+    """Per property with active orders: the commonest active category and its count."""
     per_cat = (
-        partials.groupBy("property_id", "work_order_category")
-        .agg(F.sum("active_backlog_count").alias("n"))
-        .where(F.col("n") > 0)
+        work_orders.where(is_active())
+        .groupBy("property_id", "work_order_category")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     best = per_cat.groupBy("property_id").agg(
         F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("work_order_category").alias("cat"))).alias("b")
@@ -89,30 +115,16 @@ def largest_category_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def top_backlog_category(work_orders: DataFrame) -> DataFrame:
-    """Per property: the work-order category with the most active orders."""
-    return largest_category_from_partials(backlog_partials(work_orders))
-
-
-def backlog_from_partials(
-    partials: DataFrame,
+def _finish(
+    per_property: DataFrame,
+    vendors: DataFrame,
     properties: DataFrame,
     managers: DataFrame,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    thresholds: Thresholds,
 ) -> DataFrame:
-    """Roll the partials up to the per-property backlog report."""
     t = thresholds
-    per_property = partials.groupBy("property_id").agg(
-        *[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS],
-        F.countDistinct("vendor_id").alias("vendors_assigned"),
-        F.sum("estimated_cost_sum").alias("estimated_cost_sum"),
-        F.sum("closed_days_sum").alias("closed_days_sum"),
-        F.sum("closed_days_n").alias("closed_days_n"),
-        F.max("latest_opened_date").alias("latest_opened_date"),
-    )
-    top = largest_category_from_partials(partials)
     attrs = property_attributes(properties, managers)
-    joined = per_property.join(top, "property_id", "left").join(attrs, "property_id")
+    joined = per_property.join(vendors, "property_id").join(attrs, "property_id")
     active = F.col("active_backlog_count")
     status = first_match(
         [
@@ -142,6 +154,17 @@ def backlog_from_partials(
     )
 
 
+def backlog_from_partials(
+    partials: DataFrame,
+    properties: DataFrame,
+    managers: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """The per-property backlog report from (property, category, vendor) partials."""
+    vendors = partials.groupBy("property_id").agg(F.countDistinct("vendor_id").alias("vendors_assigned"))
+    return _finish(_roll_up(_sum_to_categories(partials)), vendors, properties, managers, thresholds)
+
+
 def work_order_backlog(
     work_orders: DataFrame,
     properties: DataFrame,
@@ -150,4 +173,6 @@ def work_order_backlog(
 ) -> DataFrame:
     """Per property: counts by status and priority, overdue backlog, the largest
     active category, cost, closing time and a backlog class."""
-    return backlog_from_partials(backlog_partials(work_orders), properties, managers, thresholds)
+    per_property = _roll_up(backlog_partials(work_orders, ("property_id", "work_order_category")))
+    vendors = work_orders.groupBy("property_id").agg(F.countDistinct("vendor_id").alias("vendors_assigned"))
+    return _finish(per_property, vendors, properties, managers, thresholds)

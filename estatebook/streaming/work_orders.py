@@ -36,7 +36,11 @@ def start_work_order_backlog_stream(
     partials = backlog_partials(orders)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(backlog_from_partials(batch, properties, managers), out_dir, DATASET, batch_id)
+        batch.persist()
+        try:
+            publish_batch(backlog_from_partials(batch, properties, managers), out_dir, DATASET, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (
         partials.writeStream.outputMode("complete")
