@@ -13,14 +13,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatebook.functions.formatting import short_label
+from estatebook.functions.ranks import severity_display_order
 from estatebook.operators.quality import union_all
 
 A, D = F.asc_nulls_last, F.desc_nulls_last  # ascending / descending, nulls last
 
 
-def budget_watchlist(budget: DataFrame, n: int = 10) -> DataFrame:
+def budget_watchlist(budget: DataFrame, n: int = 10, by_urgency: bool = False) -> DataFrame:
+    """The first ``n`` properties of the budget report's order.
+
+    By default the priority label sorts as text (descending); with
+    ``by_urgency`` properties needing review come first.
+    """
+    first = (
+        F.when(F.col("budget_variance_priority") == "Management review recommended", 0).otherwise(1).asc()
+        if by_urgency
+        else D("budget_variance_priority")
+    )
     return budget.orderBy(
-        D("budget_variance_priority"), D("total_expense_variance"), A("total_income_variance"), A("property_id")
+        first, D("total_expense_variance"), A("total_income_variance"), A("property_id")
     ).limit(n).select(
         "property_id", "property_address", "borough", "property_manager_name",
         "total_income_variance", "income_budget_status", "total_expense_variance", "expense_budget_status",
@@ -77,9 +88,15 @@ def manager_compliance_watchlist(findings: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def finding_watchlist(findings: DataFrame, n: int = 12) -> DataFrame:
+def finding_watchlist(findings: DataFrame, n: int = 12, by_urgency: bool = False) -> DataFrame:
+    """Open findings under the most loaded managers.
+
+    By default severity sorts as text (High, Low, Medium); with ``by_urgency``
+    it sorts High, Medium, Low, then anything else.
+    """
+    severity = severity_display_order("severity").asc() if by_urgency else A("severity")
     return findings.orderBy(
-        D("manager_high_severity_open_count"), D("manager_open_finding_count"), A("severity"), A("review_id")
+        D("manager_high_severity_open_count"), D("manager_open_finding_count"), severity, A("review_id")
     ).limit(n).select(
         "review_id", "month", "property_id", "property_address", "property_manager_name", "review_type",
         "issue_category", "severity", "status", "recommended_follow_up_priority",

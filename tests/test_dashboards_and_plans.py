@@ -78,3 +78,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     rows = a.collect()
     assert all(r.open_work_orders + r.in_progress_work_orders <= r.active_backlog_count for r in rows)
+
+
+def test_watchlists_in_urgency_order(spark):
+    from builders import table
+    from estatebook.operators import watchlists
+
+    budget = spark.createDataFrame(
+        [("P1", "Performing within expected range", 5), ("P2", "Management review recommended", 1)],
+        "property_id string, budget_variance_priority string, total_expense_variance int",
+    ).selectExpr("*", "0 as total_income_variance", "'' as property_address", "'' as borough",
+                 "'' as property_manager_name", "'' as income_budget_status", "'' as expense_budget_status",
+                 "0 as latest_noi_change", "'' as noi_trend_status", "0 as latest_ebitda_change", "'' as ebitda_trend_status")
+    assert [r.property_id for r in watchlists.budget_watchlist(budget).collect()] == ["P1", "P2"]
+    assert [r.property_id for r in watchlists.budget_watchlist(budget, by_urgency=True).collect()] == ["P2", "P1"]
+    assert table is not None
