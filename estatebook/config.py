@@ -41,9 +41,23 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def tune_session(spark: SparkSession) -> None:
-    """Runtime settings the jobs rely on: adaptive execution and skew handling."""
+def tune_session(
+    spark: SparkSession,
+    shuffle_partitions: int | None = None,
+    advisory_partition_bytes: str = "256m",
+) -> None:
+    """Session settings for large runs.
+
+    Adaptive execution coalesces small shuffle partitions toward the advisory
+    size, converts joins whose measured side is small into broadcast joins, and
+    splits skewed partitions of sort-merge joins.  ``shuffle_partitions`` is the
+    starting partition count before coalescing; size it so that the largest
+    shuffle (the invoice partials) gives partitions of a few hundred megabytes.
+    """
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -81,7 +81,6 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 
 
 def test_watchlists_in_urgency_order(spark):
-    from builders import table
     from estatebook.operators import watchlists
 
     budget = spark.createDataFrame(
@@ -92,4 +91,3 @@ def test_watchlists_in_urgency_order(spark):
                  "0 as latest_noi_change", "'' as noi_trend_status", "0 as latest_ebitda_change", "'' as ebitda_trend_status")
     assert [r.property_id for r in watchlists.budget_watchlist(budget).collect()] == ["P1", "P2"]
     assert [r.property_id for r in watchlists.budget_watchlist(budget, by_urgency=True).collect()] == ["P2", "P1"]
-    assert table is not None
