@@ -15,6 +15,7 @@ from estatebook.operators import (
     dashboards,
     financials,
     invoices,
+    leases,
     monthly,
     narrative,
     quality,
@@ -432,3 +433,16 @@ def manager_monthly_narrative(spark: SparkSession, folder: str) -> DataFrame:
     return narrative.monthly_narrative(
         manager_monthly_management_report(spark, folder), groups=["property_manager_name"]
     )
+
+
+# Leases --------------------------------------------------------------------
+
+
+def lease_rent_roll(spark: SparkSession, folder: str) -> DataFrame:
+    return leases.lease_rent_roll(*_t(spark, folder, "tenants", "monthly_financials"))
+
+
+def lease_expiry_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    return leases.lease_expiry_watchlist(
+        *_t(spark, folder, "tenants", "monthly_financials", "accounts_receivable", "property_base", "property_managers")
+    )
