@@ -89,8 +89,8 @@ def _stack(
 def null_counts(df: DataFrame) -> DataFrame:
     """One row: ``_rows`` plus the null count of every column (empty text is not null)."""
     return df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[_count_if(F.col(_q(c)).isNull()).alias(c) for c in df.columns],
+        F.expr("count(1)").alias("_rows"),
+        *[F.expr(f"CAST(count_if({_q(c)} IS NULL) AS BIGINT)").alias(c) for c in df.columns],
     )
 
 
@@ -217,13 +217,19 @@ def check_duplicate_rows(tables: Mapping[str, DataFrame], warn_tables: Sequence[
     return union_all(frames)
 
 
+def _null_cells(cols: Sequence[str]) -> Column:
+    """Null cells over ``cols`` as one SQL expression (one call however many columns)."""
+    if not cols:
+        return F.lit(0)
+    return F.expr(" + ".join(f"count_if({_q(c)} IS NULL)" for c in cols))
+
+
 def null_rules(name: str, df: DataFrame, contracts: Mapping[str, TableContract] = CONTRACTS) -> list[Rule]:
     declared = [c for c in contracts[name].nullable if c in df.columns]
     others = [c for c in df.columns if c not in declared]
-    nulls = lambda cols: reduce(lambda a, b: a + b, [_count_if(F.col(_q(c)).isNull()) for c in cols], F.lit(0))
-    rules = [Rule(name, "unexpected null values", nulls(others), "FAIL", "null cells in required columns")]
+    rules = [Rule(name, "unexpected null values", _null_cells(others), "FAIL", "null cells in required columns")]
     if declared:
-        rules.append(Rule(name, "documented nullable fields", nulls(declared), "WARN",
+        rules.append(Rule(name, "documented nullable fields", _null_cells(declared), "WARN",
                           "null cells in " + ", ".join(declared), only_when_failing=True))
     return rules
 
