@@ -37,6 +37,30 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monthly_management_report": q.monthly_management_report,
 }
 
+
+def report_order(name: str) -> list:
+    """Row order a saved report is written in; the row key breaks remaining ties."""
+    d, a = F.desc_nulls_last, F.asc_nulls_last
+    risk = F.when(F.col("ar_risk_status") == "Critical AR risk", 1).when(
+        F.col("ar_risk_status") == "High AR risk", 2).when(F.col("ar_risk_status") == "Monitor", 3).otherwise(4)
+    severity = F.when(F.col("severity") == "High", 3).when(F.col("severity") == "Medium", 2).when(
+        F.col("severity") == "Low", 1).otherwise(0)
+    orders = {
+        "budget_variance": [d("budget_variance_priority"), d("total_expense_variance"), a("total_income_variance"),
+                            a("property_id")],
+        "ar_aging": [risk.asc(), d("latest_outstanding_balance"), d("total_outstanding_balance"), a("property_id"),
+                     a("tenant_id")],
+        "invoice_exceptions": [d("exception_invoice_count"), d("exception_rate_pct"), d("total_invoice_amount"),
+                               a("vendor_id"), a("vendor_name")],
+        "work_order_backlog": [d("overdue_active_backlog_count"), d("active_backlog_count"),
+                               d("critical_priority_count"), d("estimated_work_order_cost"), a("property_id")],
+        "compliance_findings": [d("manager_high_severity_open_count"), d("manager_open_finding_count"), severity.desc(),
+                                d("month"), a("property_id"), a("review_id")],
+        "monthly_management_report": [a("month")],
+    }
+    return orders[name]
+
+
 DASHBOARDS = (
     "dashboard_executive_kpis",
     "dashboard_budget_variance",
@@ -112,7 +136,7 @@ def report_exports_run(spark: SparkSession, folder: str, out_dir: str | None = N
     run_id = run_id or new_run_id()
     rows = []
     for name, fn in REPORTS.items():
-        df = fn(spark, folder)
+        df = fn(spark, folder).orderBy(*report_order(name))
         try:
             n = write_dataset(df, out_dir, name, run_id)
         except Exception as exc:

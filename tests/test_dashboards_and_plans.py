@@ -91,3 +91,10 @@ def test_watchlists_in_urgency_order(spark):
                  "0 as latest_noi_change", "'' as noi_trend_status", "0 as latest_ebitda_change", "'' as ebitda_trend_status")
     assert [r.property_id for r in watchlists.budget_watchlist(budget).collect()] == ["P1", "P2"]
     assert [r.property_id for r in watchlists.budget_watchlist(budget, by_urgency=True).collect()] == ["P2", "P1"]
+
+
+def test_select_and_rename_names_every_missing_column(spark):
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    assert dashboards.select_and_rename(df, {"b": "B", "a": "A"}).columns == ["B", "A"]
+    with pytest.raises(ValueError, match="missing columns: x, y"):
+        dashboards.select_and_rename(df, {"a": "A", "x": "X", "y": "Y"})

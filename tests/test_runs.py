@@ -98,3 +98,14 @@ def test_invoice_stream_resumes_without_double_counting(spark, sf0001, scratch):
     got = read_published(spark, out, invoice_stream.DATASET)
     want = queries.invoice_exceptions(spark, sf0001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_reports_are_written_in_report_order(spark, sf0001, scratch):
+    from estatebook.sources import csv as csv_io
+
+    runs.report_exports_run(spark, sf0001, scratch)
+    path = runs.latest_complete(spark, scratch, "work_order_backlog")
+    schema = csv_io.report_schema(queries.work_order_backlog(spark, sf0001))
+    rows = csv_io.read_report(spark, path, schema).collect()
+    keys = [(r.overdue_active_backlog_count, r.active_backlog_count) for r in rows]
+    assert keys == sorted(keys, reverse=True)
