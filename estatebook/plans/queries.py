@@ -20,6 +20,7 @@ from estatebook.operators import (
     narrative,
     quality,
     receivables,
+    spend,
     watchlists,
     work_orders,
     workload,
@@ -446,3 +447,13 @@ def lease_expiry_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return leases.lease_expiry_watchlist(
         *_t(spark, folder, "tenants", "monthly_financials", "accounts_receivable", "property_base", "property_managers")
     )
+
+
+def vendor_spend_by_property(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.vendor_spend_by_property(
+        *_t(spark, folder, "vendor_invoices", "vendor_master", "property_base", "property_managers")
+    )
+
+
+def leasing_pipeline_by_stage(spark: SparkSession, folder: str) -> DataFrame:
+    return spend.leasing_pipeline_by_stage(read_table(spark, folder, "leasing_pipeline"))
