@@ -30,22 +30,22 @@ def whole(c: Column | str) -> Column:
 def dollars(c: Column | str) -> Column:
     """``$1,234``; a minus before the dollar sign when negative: ``-$1,234``."""
     v = _col(c).cast("decimal(38,6)")
-    return F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), F.lit("$"), F.format_number(F.abs(v), 0))
+    return F.concat(F.when(F.bround(v, 0) < 0, F.lit("-")).otherwise(F.lit("")), F.lit("$"), F.format_number(F.abs(v), 0))
 
 
 def dollars_sign_inside(c: Column | str) -> Column:
     """``$1,234``; the minus after the dollar sign when negative: ``$-1,234``."""
     v = _col(c).cast("decimal(38,6)")
-    return F.concat(F.lit("$"), F.when(v < 0, F.lit("-")).otherwise(F.lit("")), F.format_number(F.abs(v), 0))
+    return F.concat(F.lit("$"), F.when(F.bround(v, 0) < 0, F.lit("-")).otherwise(F.lit("")), F.format_number(F.abs(v), 0))
 
 
 def dollars_millions(c: Column | str) -> Column:
     """Millions to one place: ``$1.2M``, ``-$1.2M``."""
-    v = _col(c).cast("decimal(38,6)")
+    v = _col(c).cast("decimal(38,6)") / F.lit(1_000_000).cast("decimal(7,0)")
     return F.concat(
-        F.when(v < 0, F.lit("-")).otherwise(F.lit("")),
+        F.when(F.bround(v, 1) < 0, F.lit("-")).otherwise(F.lit("")),
         F.lit("$"),
-        F.format_number(F.abs(v) / F.lit(1_000_000).cast("decimal(7,0)"), 1),
+        F.format_number(F.abs(v), 1),
         F.lit("M"),
     )
 

@@ -75,3 +75,12 @@ def test_short_label(spark):
 def test_bullet_list_skips_missing_items(spark):
     df = spark.createDataFrame([("a", None, "c")], "x string, y string, z string")
     assert df.select(fmt.bullet_list([F.col("x"), F.col("y"), F.col("z")]).alias("b")).first()["b"] == "- a\n- c"
+
+
+def test_small_negatives_that_round_to_zero_carry_no_sign(spark):
+    df = spark.createDataFrame([(Decimal("-0.40"),), (Decimal("-0.50"),), (Decimal("-0.51"),)], "m decimal(18,2)")
+    r = df.select(
+        fmt.dollars("m").alias("a"), fmt.dollars_sign_inside("m").alias("b"),
+        fmt.dollars_millions(F.col("m") * 100_000).alias("c"),
+    ).collect()
+    assert [tuple(x) for x in r] == [("$0", "$0", "$0.0M"), ("$0", "$0", "$0.0M"), ("-$1", "$-1", "-$0.1M")]
