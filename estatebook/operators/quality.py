@@ -94,9 +94,29 @@ def null_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A 64-bit hash of the whole row.  Hashing skips null fields, so the row's
+    null pattern is hashed too: ``(1, null)`` and ``(null, 1)`` differ."""
+    cols = [_q(c) for c in df.columns]
+    nulls = "concat(" + ", ".join(f"if({c} IS NULL, '1', '0')" for c in cols) + ")"
+    return F.expr(f"xxhash64({', '.join(cols)}, {nulls})")
+
+
 def duplicate_row_count(df: DataFrame) -> DataFrame:
-    """One row ``_dups``: rows beyond the first copy of each full row (nulls equal)."""
-    groups = df.groupBy(*[F.col(_q(c)) for c in df.columns]).count()
+    """One row ``_dups``: rows beyond the first copy of each full row (nulls equal).
+
+    Rows are first counted by their 64-bit hash, which ships a few bytes per row
+    through the shuffle instead of the whole row.  Only rows whose hash occurs
+    more than once are then compared on every column, so the count stays exact
+    (hash collisions are resolved there) while a table without repeats never
+    shuffles its full rows.  The comparison groups by the hash as well, which
+    keeps a semi-join's hash partitioning when the candidates are too many to
+    broadcast.
+    """
+    keyed = df.withColumn("_h", row_hash(df))
+    repeated = keyed.groupBy("_h").count().where(F.col("count") > 1).select("_h")
+    candidates = keyed.join(repeated, "_h", "left_semi")
+    groups = candidates.groupBy("_h", *[F.col(_q(c)) for c in df.columns]).count()
     return groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("_dups"))
 
 

@@ -186,14 +186,15 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.null_profile(_inputs(spark, folder))
 
 
-def check_table_contracts(spark: SparkSession, folder: str, expected_rows=None) -> DataFrame:
+def check_table_contracts(spark: SparkSession, folder: str, expected_rows=None, tables=None) -> DataFrame:
     from estatebook.schemas import CONTRACTS
     from estatebook.sources.catalog import table_path
 
     present = quality.list_tables(spark, folder)
     stored = {n: spark.read.parquet(table_path(folder, n)).columns for n in present if n in CONTRACTS}
     return quality.check_table_contracts(
-        spark, present, stored, row_counts=_inputs(spark, folder), expected_rows=expected_rows
+        spark, present, stored, row_counts=tables if tables is not None else _inputs(spark, folder),
+        expected_rows=expected_rows,
     )
 
 
@@ -270,7 +271,7 @@ def validation_checks(spark: SparkSession, folder: str, expected_rows=None) -> D
     """
     tables = _inputs(spark, folder)
     frames = [
-        check_table_contracts(spark, folder, expected_rows),
+        check_table_contracts(spark, folder, expected_rows, tables),
         quality.check_duplicate_rows(tables),
         quality.row_level_checks(tables),
         quality.check_primary_keys(tables),

@@ -97,3 +97,11 @@ def test_scorecard_and_exceptions(spark):
     card = {r.area: (r.fail_count, r.warn_count, r.pass_count) for r in quality.validation_scorecard(checks).collect()}
     assert card == {"a": (1, 1, 1), "b": (1, 0, 0)}
     assert [(r.area, r.check) for r in quality.validation_exceptions(checks).collect()] == [("a", "w"), ("b", "z"), ("a", "y")]
+
+
+def test_repeated_rows_follow_the_null_pattern(spark):
+    rows = [(1, None, "a"), (None, 1, "a"), (1, None, "a"), (None, None, None), (None, None, None), (None, None, None),
+            (2, 2, "")]
+    df = spark.createDataFrame(rows, "x int, y int, s string")
+    brute = len(rows) - len(set(rows))
+    assert quality.duplicate_row_count(df).first()._dups == brute == 3
