@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatebook.operators import (
+    comparables,
     compliance,
     dashboards,
     financials,
@@ -458,3 +459,9 @@ def vendor_spend_by_property(spark: SparkSession, folder: str) -> DataFrame:
 
 def leasing_pipeline_by_stage(spark: SparkSession, folder: str) -> DataFrame:
     return spend.leasing_pipeline_by_stage(read_table(spark, folder, "leasing_pipeline"))
+
+
+def comparable_income_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return comparables.comparable_income_benchmark(
+        *_t(spark, folder, "raw_comparables", "property_base", "property_managers")
+    )
