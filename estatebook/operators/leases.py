@@ -12,21 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatebook.functions import iso_date
+from estatebook.functions import half_up_mean, half_up_ratio, iso_date
 from estatebook.operators.financials import property_attributes
 
 
 def _valid_leases(tenants: DataFrame) -> DataFrame:
     start, end = iso_date("lease_start_date"), iso_date("lease_end_date")
     return tenants.select(
-        "tenant_id", "property_id", "tenant_name", "tenant_status", "occupied_sqft", "monthly_rent",
+        "tenant_id", "property_id", "tenant_name", "tenant_status", "occupied_sqft", "unit_count", "monthly_rent",
         start.alias("start"), end.alias("end"),
     ).where(F.col("start").isNotNull() & F.col("end").isNotNull() & (F.col("end") >= F.col("start")))
 
 
-def lease_rent_roll(tenants: DataFrame, financials: DataFrame) -> DataFrame:
-    """Per property and reporting month: leases in force, occupied square feet and
-    contracted monthly rent.
+def lease_months(tenants: DataFrame, financials: DataFrame) -> DataFrame:
+    """One row per lease and reporting month in which the lease is in force.
 
     A lease is in force in a month when it starts on or before the month's last
     day and ends on or after its first day.
@@ -38,18 +37,62 @@ def lease_rent_roll(tenants: DataFrame, financials: DataFrame) -> DataFrame:
     first = F.greatest(F.trunc("start", "month"), lo)
     last = F.least(F.trunc("end", "month"), hi)
     expanded = leases.where(first <= last).select(
-        "property_id", "occupied_sqft", "monthly_rent",
+        "property_id", "occupied_sqft", "monthly_rent", "unit_count",
         F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"),
     )
     reporting = months.select(F.col("m").alias("month")).distinct()
-    in_window = expanded.join(reporting, "month", "left_semi")
-    return in_window.groupBy("property_id", "month").agg(
+    return expanded.join(reporting, "month", "left_semi")
+
+
+def lease_rent_roll(tenants: DataFrame, financials: DataFrame) -> DataFrame:
+    """Per property and reporting month: leases in force, occupied square feet and
+    contracted monthly rent."""
+    return lease_months(tenants, financials).groupBy("property_id", "month").agg(
         F.count(F.lit(1)).alias("leases_in_force"),
         F.coalesce(F.sum("occupied_sqft"), F.lit(0)).cast("long").alias("occupied_sqft"),
         F.coalesce(F.sum("monthly_rent"), F.lit(0)).cast("decimal(18,2)").alias("contracted_monthly_rent"),
     )
 
 
+def unit_occupancy(tenants: DataFrame, financials: DataFrame, properties: DataFrame) -> DataFrame:
+    """Per property and month of its financial rows: units under lease against the
+    property's total units, beside the occupancy rate the financial rows report.
+
+    Leased units are the unit counts of the leases in force that month (zero
+    when none).  More leased than total units means overlapping leases and
+    shows as negative vacant units.  The reported rate is the mean of the
+    month's financial rows; both rates have four places, rounded half up.
+    """
+    spine = (
+        financials.select("property_id", iso_date("month").alias("month"), "occupancy_rate")
+        .where(F.col("month").isNotNull())
+        .groupBy("property_id", "month")
+        .agg(F.sum("occupancy_rate").alias("occ_sum"), F.count("occupancy_rate").alias("occ_n"))
+    )
+    leased = lease_months(tenants, financials).groupBy("property_id", "month").agg(
+        F.count(F.lit(1)).alias("leases_in_force"),
+        F.coalesce(F.sum("unit_count"), F.lit(0)).cast("long").alias("leased_units"),
+    )
+    units = properties.select("property_id", "total_units")
+    rows = spine.join(leased, ["property_id", "month"], "left").join(units, "property_id", "left")
+    leases_in_force = F.coalesce(F.col("leases_in_force"), F.lit(0)).cast("long")
+    leased_units = F.coalesce(F.col("leased_units"), F.lit(0)).cast("long")
+    total = F.when(F.col("total_units") > 0, F.col("total_units"))
+    unit_rate = half_up_ratio(leased_units, total, 4).cast("decimal(9,4)")
+    reported = half_up_mean(F.col("occ_sum"), F.col("occ_n"), 4).cast("decimal(9,4)")
+    return rows.select(
+        "property_id",
+        "month",
+        F.col("total_units").cast("long").alias("total_units"),
+        leases_in_force.alias("leases_in_force"),
+        leased_units.alias("leased_units"),
+        (F.col("total_units") - leased_units).cast("long").alias("vacant_units"),
+        unit_rate.alias("unit_occupancy_rate"),
+        reported.alias("reported_occupancy_rate"),
+        (unit_rate - reported).cast("decimal(9,4)").alias("occupancy_gap"),
+    )
+
+
 def lease_expiry_watchlist(
     tenants: DataFrame,
     financials: DataFrame,

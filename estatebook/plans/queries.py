@@ -465,3 +465,7 @@ def comparable_income_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return comparables.comparable_income_benchmark(
         *_t(spark, folder, "raw_comparables", "property_base", "property_managers")
     )
+
+
+def unit_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return leases.unit_occupancy(*_t(spark, folder, "tenants", "monthly_financials", "property_base"))
