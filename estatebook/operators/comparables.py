@@ -69,8 +69,8 @@ def comparable_income_benchmark(comparables: DataFrame, properties: DataFrame, m
     )
     use_local = F.col("n_comparable_count").isNotNull()
     picked = joined.select(
-        "property_id", "property_address", "neighborhood", "property_manager_name", "building_classification", "gross_sqft", "base_estimated_gross_income",
-        "base_estimated_expense", "base_net_operating_income",
+        "property_id", "property_address", "neighborhood", "property_manager_name", "building_classification",
+        "gross_sqft", "base_estimated_gross_income", "base_estimated_expense", "base_net_operating_income",
         F.when(use_local, F.lit("neighborhood"))
         .when(F.col("b_comparable_count").isNotNull(), F.lit("building class")).alias("benchmark_level"),
         *[F.when(use_local, F.col(f"n_{m}")).otherwise(F.col(f"b_{m}")).alias(m) for m in measures],
