@@ -285,26 +285,60 @@ def foreign_key_orphans(child: DataFrame, parent: DataFrame, column: str) -> Dat
     return c.join(p, "k", "left_anti")
 
 
+def foreign_key_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``(area, column, parent, n)``: distinct orphan values per declared reference.
+
+    References into the same parent key are checked together: the child keys
+    are tagged with their table, unioned and de-duplicated (map-side), and
+    compared with the parent in one anti-join, so each parent is read once
+    however many tables refer to it.  References without orphans get ``n = 0``.
+    """
+    present = [(c, col, p) for c, col, p in FOREIGN_KEYS if c in tables and p in tables]
+    groups: dict[tuple[str, str], list[str]] = {}
+    for child, column, parent in present:
+        groups.setdefault((parent, column), []).append(child)
+    frames = []
+    for (parent, column), children in groups.items():
+        keys = union_all([
+            tables[c].select(F.lit(c).alias("area"), F.col(column).cast("string").alias("k")) for c in children
+        ]).where(F.col("k").isNotNull()).distinct()
+        orphans = keys.join(tables[parent].select(F.col(column).cast("string").alias("k")), "k", "left_anti")
+        frames.append(orphans.groupBy("area").agg(F.count(F.lit(1)).alias("n"))
+                      .select("area", F.lit(column).alias("column"), F.lit(parent).alias("parent"), "n"))
+    first = next(iter(tables.values()))
+    refs = first.sparkSession.createDataFrame(present, "area string, column string, parent string")
+    return refs.join(union_all(frames), ["area", "column", "parent"], "left").select(
+        "area", "column", "parent", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
+    )
+
+
 def check_foreign_keys(tables: Mapping[str, DataFrame], with_sample: bool = True) -> DataFrame:
-    """Distinct orphan count and the first ten orphans, per declared reference."""
+    """Distinct orphan count per declared reference, with the first ten orphans
+    (``sample``) or, for the check table, a text ``detail``."""
+    if not with_sample:
+        counts = foreign_key_counts(tables)
+        return counts.select(
+            "area",
+            F.concat(F.lit("foreign key "), F.col("column"), F.lit(" -> "), F.col("column")).alias("check"),
+            _status(F.col("n")).alias("status"),
+            F.col("n").alias("failures"),
+            F.concat(F.col("n").cast("string"), F.lit(" "), F.col("column"), F.lit(" values missing from "),
+                     F.col("parent")).alias("detail"),
+        )
     frames = []
     for child, column, parent in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
         orphans = foreign_key_orphans(tables[child], tables[parent], column)
         counted = orphans.agg(F.count(F.lit(1)).alias("n"))
-        cols = [
+        sample = orphans.orderBy("k").limit(10).agg(F.sort_array(F.collect_list("k")).alias("s"))
+        frames.append(counted.select(
             F.lit(child).alias("area"),
             F.lit(f"foreign key {column} -> {column}").alias("check"),
             _status(F.col("n")).alias("status"),
             F.col("n").cast("long").alias("failures"),
-        ]
-        if with_sample:
-            sample = orphans.orderBy("k").limit(10).agg(F.sort_array(F.collect_list("k")).alias("s"))
-            cols.append(F.coalesce(sample.select("s").scalar(), F.array().cast("array<string>")).alias("sample"))
-        else:
-            cols.append(F.concat(F.col("n").cast("string"), F.lit(f" {column} values missing from {parent}")).alias("detail"))
-        frames.append(counted.select(*cols))
+            F.coalesce(sample.select("s").scalar(), F.array().cast("array<string>")).alias("sample"),
+        ))
     return union_all(frames)
 
 
