@@ -305,8 +305,11 @@ def foreign_key_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         orphans = keys.join(tables[parent].select(F.col(column).cast("string").alias("k")), "k", "left_anti")
         frames.append(orphans.groupBy("area").agg(F.count(F.lit(1)).alias("n"))
                       .select("area", F.lit(column).alias("column"), F.lit(parent).alias("parent"), "n"))
-    first = next(iter(tables.values()))
-    refs = first.sparkSession.createDataFrame(present, "area string, column string, parent string")
+    schema = "area string, column string, parent string"
+    if not present:
+        spark = next(iter(tables.values())).sparkSession if tables else SparkSession.getActiveSession()
+        return spark.createDataFrame([], schema + ", n long")
+    refs = tables[present[0][0]].sparkSession.createDataFrame(present, schema)
     return refs.join(union_all(frames), ["area", "column", "parent"], "left").select(
         "area", "column", "parent", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
     )

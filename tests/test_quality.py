@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from builders import table
+from builders import prop, table
 from estatebook.operators import quality
 
 
@@ -105,3 +105,11 @@ def test_repeated_rows_follow_the_null_pattern(spark):
     df = spark.createDataFrame(rows, "x int, y int, s string")
     brute = len(rows) - len(set(rows))
     assert quality.duplicate_row_count(df).first()._dups == brute == 3
+
+
+def test_reference_check_without_parent_tables_is_empty(spark):
+    tenants = table(spark, "tenants", [{"tenant_id": "T1", "property_id": "P9"}])
+    assert quality.check_foreign_keys({"tenants": tenants}, with_sample=False).count() == 0
+    props = table(spark, "property_base", [prop("P1")])
+    rows = quality.check_foreign_keys({"tenants": tenants, "property_base": props}, with_sample=False).collect()
+    assert [(r.area, r.failures, r.detail) for r in rows] == [("tenants", 1, "1 property_id values missing from property_base")]
