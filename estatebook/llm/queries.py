@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatebook.llm import embeddings, fingerprints, language, packing, quality_rules, url_reputation
+from estatebook.llm import embeddings, fingerprints, language, packing, pieces, quality_rules, url_reputation
 
 ALLOWED_URLS = ("com/", "www.example.com/en/")
 BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
@@ -55,3 +55,10 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's number of close vectors with the same label, and its group."""
     return embeddings.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they spell its text again."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    found = pieces.piece_ids(documents, tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", "ids", (F.col("restored") == F.col("text")).alias("exact"))
