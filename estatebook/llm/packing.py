@@ -16,6 +16,8 @@ from estatebook.llm.tables import stored
 from estatebook.llm.tokens import encoder
 
 END_ID = 0
+#: Documents that are encoded at a time.
+BLOCK = 500
 #: Pieces of one length are ranked in groups of about this size.
 RANK_GROUP = 10_000
 
@@ -84,17 +86,18 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 1024
     encode = encoder(documents.sparkSession.sparkContext, tokenizer_file)
     size, end = 4 * capacity, END_ID.to_bytes(4, "little")
 
-    @F.pandas_udf("array<binary>")
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = [encode(t or "") + end for t in batch]
-            yield pd.Series([[x[i : i + size] for i in range(0, len(x), size)] for x in ids])
-
-    cut_up = documents.select(F.col(doc_id).alias("doc_id"), cut(F.col(text)).alias("pieces"))
-    tokens = (F.size("pieces") - 1) * capacity + F.length(F.element_at("pieces", -1)) / 4
-    return cut_up.select("doc_id", tokens.cast("long").alias("doc_tokens"), F.posexplode("pieces").alias("place", "ids")).select(
-        "doc_id", (F.col("place").cast("long") * capacity).alias("start"),
-        (F.length("ids") / 4).cast("long").alias("length"), "doc_tokens", "ids",
+            for at in range(0, len(batch), BLOCK):
+                part = batch.iloc[at : at + BLOCK]
+                yield pd.DataFrame([
+                    (doc, start // 4, min(size, len(ids) - start) // 4, len(ids) // 4, ids[start : start + size])
+                    for doc, ids in zip(part["doc_id"].tolist(), (i + end for i in encode(part["text"].fillna("").tolist())))
+                    for start in range(0, len(ids), size)
+                ], columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+
+    return documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(
+        cut, "doc_id long, start long, length long, doc_tokens long, ids binary"
     )
 
 
