@@ -21,10 +21,10 @@ SEEN_SHIFT = np.uint64(44)
 #: Stands for a character without a piece; it is written as its bytes.
 BYTES = -1
 NEVER = np.iinfo(np.int64).max
-#: Longer words are first cut at characters that no longer piece contains.
+#: Longer words, and those with a line break, are first cut at characters that no longer piece contains.
 LONG_WORD = 32
 #: Words that a process remembers at most.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 300_000
 
 
 @dataclass(frozen=True)
@@ -176,7 +176,7 @@ def encode_equal(model: Pieces, words: list[str]) -> list[list[int]]:
 
 def encode_words(model: Pieces, words: list[str]) -> dict[str, list[int]]:
     """The pieces of distinct words, each with a leading space sign."""
-    cuts = {w: model.cut.findall(w) if len(w) > LONG_WORD else [w] for w in words}
+    cuts = {w: model.cut.findall(w) if len(w) > LONG_WORD or "\n" in w else [w] for w in words}
     by_length: dict[int, list[str]] = {}
     for part in {p for parts in cuts.values() for p in parts}:
         by_length.setdefault(len(part), []).append(part)
@@ -202,9 +202,6 @@ def encode(model: Pieces, texts: list[str], known: dict[str, list[int]]) -> list
     """The ids of whole texts; ``known`` keeps the words for the next call."""
     split = [t.replace(SPACE, " ").split(" ") if t else [] for t in texts]
     new = {w for words in split for w in words}.difference(known)
-    if len(known) + len(new) > MOST_WORDS:
-        known.clear()
-        new = {w for words in split for w in words}
     found = encode_words(model, [SPACE + w for w in new])
     known.update((w, found[SPACE + w]) for w in new)
     one_space = known.get("") or encode_words(model, [SPACE])[SPACE]
@@ -223,6 +220,9 @@ def encode(model: Pieces, texts: list[str], known: dict[str, list[int]]) -> list
                     ids += space_run(model, spaces) + known[word][free:]
                     spaces = 0
         out.append(ids)
+    if len(known) > MOST_WORDS:
+        for word in new:
+            del known[word]
     return out
 
 
