@@ -6,8 +6,6 @@ uses.  A null input gives ``'n/a'`` wherever the caller asks for it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,8 +38,8 @@ def dollars_sign_inside(c: Column | str) -> Column:
 
 
 def dollars_millions(c: Column | str) -> Column:
-    """Millions to one place: ``$1.2M``, ``-$1.2M``."""
-    v = _col(c).cast("decimal(38,6)") / F.lit(1_000_000).cast("decimal(7,0)")
+    """Millions to one place: ``$1.2M``, ``-$1.2M``.  The product is exact, so it is rounded only once."""
+    v = _col(c).cast("decimal(24,6)") * F.lit("0.000001").cast("decimal(7,6)")
     return F.concat(
         F.when(F.bround(v, 1) < 0, F.lit("-")).otherwise(F.lit("")),
         F.lit("$"),
@@ -56,14 +54,6 @@ def percent(c: Column | str) -> Column:
     return F.concat(F.format_number(v * F.lit(100).cast("decimal(3,0)"), 1), F.lit("%"))
 
 
-def direction_word(delta: Column, positive_good: bool = True) -> Column:
-    """improved / declined (or increased / decreased); zero is ``was flat``."""
-    up, down = ("improved", "declined") if positive_good else ("increased", "decreased")
-    return (
-        F.when(delta > 0, F.lit(up)).when(delta < 0, F.lit(down)).when(delta == 0, F.lit("was flat"))
-    )
-
-
 def short_label(c: Column | str, max_len: int = 42) -> Column:
     """Text longer than ``max_len`` becomes its first ``max_len - 3`` characters plus ``...``."""
     col = _col(c)
@@ -72,7 +62,6 @@ def short_label(c: Column | str, max_len: int = 42) -> Column:
     ).otherwise(col)
 
 
-def bullet_list(items: Sequence[Column]) -> Column:
-    """Markdown bullets, one per non-null item, joined by newlines."""
-    arr = F.array_compact(F.array(*items))
-    return F.array_join(F.transform(arr, lambda x: F.concat(F.lit("- "), x)), "\n")
+def bullet_list(items: Column) -> Column:
+    """Markdown bullets, one per non-null item of an array."""
+    return F.array_join(F.transform(F.array_compact(items), lambda x: F.concat(F.lit("- "), x)), "\n")

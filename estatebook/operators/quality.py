@@ -393,12 +393,10 @@ def check_month_coverage(
     return union_all(frames)
 
 
-def close_enough(stored: Column, expected: Column, tolerance: str = "0.02") -> Column:
-    """Within tolerance, or both null; exactly one null fails."""
-    return F.coalesce(
-        F.abs(stored - expected) <= F.lit(tolerance).cast("decimal(9,4)"),
-        stored.isNull() & expected.isNull(),
-    )
+def departs(stored: Column, formula: Column, tolerance: str = "0.02") -> Column:
+    """Whether a stored amount departs from its formula: by more than ``tolerance``, or by being the only one present."""
+    far = F.abs(stored - formula) > F.lit(tolerance).cast("decimal(9,4)")
+    return F.coalesce(far, stored.isNotNull() | formula.isNotNull())
 
 
 FORMULAS = {
@@ -422,7 +420,7 @@ def formula_rules(name: str, tolerance: str = "0.02") -> list[Rule]:
     rules = []
     for label, stored, (a, op, b) in FORMULAS.get(name, ()):
         expected = F.col(a) - F.col(b) if op == "-" else F.col(a) * F.col(b)
-        rules.append(Rule(name, label, _count_if(~close_enough(F.col(stored), expected, tolerance)), "FAIL",
+        rules.append(Rule(name, label, _count_if(departs(F.col(stored), expected, tolerance)), "FAIL",
                           f"rows off by more than {tolerance}"))
     return rules
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from estatebook.functions import half_up_ratio, money
 from estatebook.operators.financials import property_attributes
 from estatebook.operators.invoices import exception_conditions
-from estatebook.operators.quality import close_enough
+from estatebook.operators.quality import departs
 
 # Standard win probability of each leasing stage.
 STAGE_PROBABILITIES = {
@@ -65,7 +65,7 @@ def leasing_pipeline_by_stage(pipeline: DataFrame) -> DataFrame:
     for stage, p in reversed(list(STAGE_PROBABILITIES.items())):
         standard = F.when(F.col("stage") == stage, F.lit(p).cast("decimal(9,4)")).otherwise(standard)
     off_stage = F.coalesce(F.col("probability") != standard, F.lit(True))
-    off_weight = ~close_enough(F.col("weighted_monthly_rent"), F.col("expected_monthly_rent") * F.col("probability"))
+    off_weight = departs(F.col("weighted_monthly_rent"), F.col("expected_monthly_rent") * F.col("probability"))
     return pipeline.groupBy("stage").agg(
         F.count(F.lit(1)).alias("opportunity_count"),
         money(F.sum("expected_monthly_rent")).alias("expected_monthly_rent"),

@@ -15,6 +15,7 @@ which also cuts the lineage between stages.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Callable
@@ -89,17 +90,11 @@ def _fs(spark: SparkSession, path: str):
 def latest_complete(spark: SparkSession, out_dir: str, dataset: str) -> str:
     """Path of the newest complete version of ``dataset``; an error if there is none."""
     base, fs = _fs(spark, f"{out_dir}/{dataset}")
-    runs = []
-    if fs.exists(base):
-        for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            if name.startswith("run=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            ):
-                runs.append(status.getPath().toString())
-    if not runs:
-        raise FileNotFoundError(f"no complete output of {dataset!r} under {out_dir}")
-    return sorted(runs)[-1]
+    runs = [s.getPath() for s in fs.listStatus(base)] if fs.exists(base) else []
+    for run in sorted(runs, key=lambda path: path.getName(), reverse=True):
+        if run.getName().startswith("run=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run, "_SUCCESS")):
+            return run.toString()
+    raise FileNotFoundError(f"no complete output of {dataset!r} under {out_dir}")
 
 
 def _observed_write(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
@@ -131,7 +126,12 @@ def report_schemas(spark: SparkSession, folder: str) -> dict[str, StructType]:
 
 def report_exports_run(spark: SparkSession, folder: str, out_dir: str | None = None,
                        run_id: str | None = None) -> DataFrame:
-    """Run the six management reports and write each as its own CSV dataset."""
+    """Run the six management reports and write each as its own CSV dataset.
+
+    After the last report, a list of all six is written for this input folder.
+    Jobs that build on saved reports start from that list, so they see reports of
+    one input and one finished run.
+    """
     out_dir = out_dir or default_out_dir(spark)
     run_id = run_id or new_run_id()
     rows = []
@@ -142,31 +142,51 @@ def report_exports_run(spark: SparkSession, folder: str, out_dir: str | None = N
         except Exception as exc:
             raise RuntimeError(f"report {name!r} failed") from exc
         rows.append((name, n, len(df.columns)))
+    saved = _summary(spark, [(name, f"{out_dir}/{name}/run={run_id}") for name in REPORTS], "report_name string, path string")
+    write_dataset(saved, out_dir, _report_list(folder), run_id, fmt="parquet")
     return _summary(spark, rows, "report_name string, row_count long, column_count int")
 
 
+def _report_list(folder: str) -> str:
+    """The dataset that lists the saved reports of one input folder."""
+    return f"saved_reports/input={hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def reload_reports(spark: SparkSession, folder: str, out_dir: str) -> dict[str, DataFrame]:
-    """The newest complete saved reports, read back with their own schemas."""
-    schemas = report_schemas(spark, folder)
-    return {
-        name: csv_io.read_report(spark, latest_complete(spark, out_dir, name), schema)
-        for name, schema in schemas.items()
-    }
+    """The reports of the newest finished run over ``folder``, read back with their own schemas.
+
+    It is an error if no run over this folder has finished, or if one of its
+    reports is gone.
+    """
+    saved = spark.read.parquet(latest_complete(spark, out_dir, _report_list(folder))).collect()
+    paths = {row["report_name"]: row["path"] for row in saved}
+    return {name: csv_io.read_report(spark, paths[name], schema) for name, schema in report_schemas(spark, folder).items()}
+
+
+def saved_or_new_reports(spark: SparkSession, folder: str, out_dir: str, run_id: str) -> dict[str, DataFrame]:
+    """The saved reports of ``folder``; they are made first if no run over it has finished."""
+    try:
+        latest_complete(spark, out_dir, _report_list(folder))
+    except FileNotFoundError:
+        report_exports_run(spark, folder, out_dir, run_id)
+    return reload_reports(spark, folder, out_dir)
 
 
 def report_reload(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the reports as CSV, reload them and check the round trip is lossless."""
+    """Write the reports as CSV, reload them and check the round trip is lossless.
+
+    Each report and its saved copy are compared in one aggregate: equal rows
+    cancel out.
+    """
     out_dir = out_dir or f"{default_out_dir(spark)}/reload-{new_run_id()}"
-    written = report_exports_run(spark, folder, out_dir).collect()
-    reloaded = reload_reports(spark, folder, out_dir)
+    written = {r["report_name"]: int(r["row_count"]) for r in report_exports_run(spark, folder, out_dir).collect()}
     rows = []
-    for r in written:
-        name = r["report_name"]
-        source, back = REPORTS[name](spark, folder), reloaded[name]
-        agg = source.exceptAll(back).unionByName(back.exceptAll(source)).agg(F.count(F.lit(1)).alias("d"))
-        n_back = back.count()
-        diff = agg.first()["d"]
-        rows.append((name, int(r["row_count"]), int(n_back), bool(diff == 0 and n_back == r["row_count"])))
+    for name, back in reload_reports(spark, folder, out_dir).items():
+        source = REPORTS[name](spark, folder)
+        sides = source.withColumn("_side", F.lit(1)).unionByName(back.withColumn("_side", F.lit(-1)))
+        balance = sides.groupBy(*source.columns).agg(F.sum("_side").alias("left"), F.count_if(F.col("_side") < 0).alias("read"))
+        total = balance.agg(F.count_if(F.col("left") != 0).alias("different"), F.coalesce(F.sum("read"), F.lit(0)).alias("read")).first()
+        rows.append((name, written[name], int(total["read"]), total["different"] == 0))
     return _summary(spark, rows, "report_name string, rows_written long, rows_read long, lossless boolean")
 
 
@@ -193,15 +213,11 @@ def dashboard_exports_run(spark: SparkSession, folder: str, out_dir: str | None
                           run_id: str | None = None) -> DataFrame:
     """Reload the saved reports, shape the seven BI tables and write them with display names.
 
-    Reports are produced first when none has been saved yet.
+    Reports are produced first when none has been saved for this input folder.
     """
     out_dir = out_dir or default_out_dir(spark)
     run_id = run_id or new_run_id()
-    try:
-        reports = reload_reports(spark, folder, out_dir)
-    except FileNotFoundError:
-        report_exports_run(spark, folder, out_dir, run_id)
-        reports = reload_reports(spark, folder, out_dir)
+    reports = saved_or_new_reports(spark, folder, out_dir, run_id)
     rows = []
     for name, df in dashboard_tables(reports).items():
         headers = {c: dashboards.display_name(c) for c in df.columns}
@@ -236,11 +252,7 @@ def watchlist_report_run(spark: SparkSession, folder: str, out_dir: str | None =
     """Reload the reports and write the analyst watchlists and chart data."""
     out_dir = out_dir or default_out_dir(spark)
     run_id = run_id or new_run_id()
-    try:
-        r = reload_reports(spark, folder, out_dir)
-    except FileNotFoundError:
-        report_exports_run(spark, folder, out_dir, run_id)
-        r = reload_reports(spark, folder, out_dir)
+    r = saved_or_new_reports(spark, folder, out_dir, run_id)
     lists = {
         "budget_watchlist": watchlists.budget_watchlist(r["budget_variance"]),
         "ar_watchlist": watchlists.ar_watchlist(r["ar_aging"]),

@@ -12,15 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from estatebook.schemas import CONTRACTS, TableContract
 
 BOM = "﻿"
-# A double-quoted field with its doubled quotes, used to count delimiters outside quotes.
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A quoted stretch of a line, which may stay open at its end.
+QUOTED = r'"[^"]*+"?'
 
 
 def _fs(spark: SparkSession, path: str):
@@ -84,6 +84,8 @@ def _reader(spark: SparkSession, multi_line: bool):
         .option("encoding", "UTF-8")
         .option("nullValue", "")
         .option("mode", "FAILFAST")
+        # Without this a malformed line passes when a query needs few columns.
+        .option("columnPruning", False)
     )
 
 
@@ -121,17 +123,19 @@ def csv_catalog_scan(
     """Every ``*.csv`` of ``folder`` (not subfolders) as the table named by its stem.
 
     A folder without CSV files is an error, as is a file whose header does not
-    carry its contract's columns in order.  Files of unknown tables are skipped.
+    carry its contract's columns in order.  A table without a contract is read as
+    text, with the columns of its header.
     """
     files = list_csv_files(spark, folder)
     if not files:
         raise FileNotFoundError(f"no CSV files in {folder}")
     tables: dict[str, DataFrame] = {}
     for stem, path, _ in files:
-        contract = contracts.get(stem)
+        contract, header = contracts.get(stem), read_header(spark, path)
         if contract is None:
+            columns = StructType([StructField(n, StringType(), True) for n in header or ()])
+            tables[stem] = _reader(spark, multi_line).schema(columns).csv(path)
             continue
-        header = read_header(spark, path)
         if header != contract.column_names:
             raise ValueError(f"{path}: header does not match the columns of {stem}")
         tables[stem] = read_csv_table(spark, path, contract, multi_line)
@@ -155,10 +159,9 @@ def catalog_summary(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
 def bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line whose field count differs from its file's header.
 
-    Lines are numbered without a global sort: within one file split the rows
-    carry consecutive ids, per-split counts give each split's first line, and
-    that per-split table (one row per split) is joined back.  Fields are counted as the
-    delimiters outside quoted fields plus one.  An empty file, or one whose
+    A quoted field may hold line breaks; its lines count as one, with one number.
+    Nothing is sorted beyond one file split: counts per split (one row each) tell
+    how many lines, and whether an open quote, come before it.  An empty file, or one whose
     first line is not its table's header, gives one row with line 0 and field
     count 0.  A ``<table>.csv`` folder of part files reports each part as
     ``<table>.csv/<part>``.
@@ -190,19 +193,23 @@ def bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("mid"),
         F.regexp_replace("value", "^" + BOM, "").alias("value"),
-    ).withColumn("file_name", label)
-    splits = lines.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"), F.min("mid").alias("first"))
-    w = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("start", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    numbered = lines.join(splits.select("file_name", "block", "first", "start"), ["file_name", "block"])
-    numbered = numbered.select(
-        "file_name",
-        (F.col("start") + F.col("mid") - F.col("first")).alias("line_index"),
-        F.size(F.split(F.regexp_replace("value", QUOTED_FIELD, ""), ",", -1)).cast("int").alias("field_count"),
+    ).withColumn("file_name", label).withColumn("quotes", _occurrences(F.col("value"), '"'))
+    inside = Window.partitionBy("file_name", "block").orderBy("mid")
+    earlier = inside.rowsBetween(Window.unboundedPreceding, -1)
+    lines = _with_earlier(lines, "quotes").withColumn(
+        "open", (F.col("before") + F.coalesce(F.sum("quotes").over(earlier), F.lit(0))) % 2 == 1
     )
-    headers = numbered.where(F.col("line_index") == 0).select("file_name", F.col("field_count").alias("expected_count"))
+    unquoted = F.regexp_replace(F.when(F.col("open"), F.concat(F.lit('"'), "value")).otherwise(F.col("value")), QUOTED, "")
+    parts = lines.select(
+        "file_name", "block", "mid", (~F.col("open")).cast("long").alias("starts"), _occurrences(unquoted, ",").alias("commas")
+    )
+    records = _with_earlier(parts, "starts").withColumn(
+        "line_index", F.col("before") + F.sum("starts").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - 1
+    )
+    counted = records.groupBy("file_name", "line_index").agg((F.sum("commas") + 1).cast("int").alias("field_count"))
+    headers = counted.where(F.col("line_index") == 0).select("file_name", F.col("field_count").alias("expected_count"))
     bad = (
-        numbered.where(F.col("line_index") > 0)
+        counted.where(F.col("line_index") > 0)
         .join(headers, "file_name")
         .where(F.col("field_count") != F.col("expected_count"))
     )
@@ -211,9 +218,19 @@ def bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     ).unionByName(missing)
 
 
+def _occurrences(text: Column, char: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
+
+
+def _with_earlier(lines: DataFrame, count: str) -> DataFrame:
+    """Add ``before``: the sum of ``count`` over all splits of the same file before a line's own."""
+    sums = lines.groupBy("file_name", "block").agg(F.sum(count).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return lines.join(sums.select("file_name", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), ["file_name", "block"])
+
+
 def strict_read(spark: SparkSession, path: str, contract: TableContract) -> DataFrame:
     """A CSV read that fails on any malformed line, whichever columns a query uses."""
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     text_schema = StructType([StructField(n, StringType(), True) for n in contract.column_names])
     raw = _reader(spark, multi_line=False).option("enforceSchema", False).schema(text_schema).csv(path)
     return cast_to_contract(raw, contract)

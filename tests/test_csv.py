@@ -76,3 +76,18 @@ def test_written_reports_read_back_unchanged(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     with pytest.raises(FileNotFoundError):
         csv_io.read_report(spark, f"{scratch}/missing", csv_io.report_schema(df))
+
+
+def test_tables_without_a_contract_are_read_as_text(spark, scratch):
+    _write(f"{scratch}/parking.csv", BOM + "space,fee\nA1,7\n")
+    table = csv_io.csv_catalog_scan(spark, scratch)["parking"]
+    assert table.dtypes == [("space", "string"), ("fee", "string")] and table.collect() == [("A1", "7")]
+
+
+def test_line_breaks_and_long_text_in_quotes_are_no_bad_lines(spark, scratch):
+    header = ",".join(VENDOR_MASTER.column_names)
+    long = "word, " * 20_000
+    _write(f"{scratch}/vendor_master.csv",
+           f'{header}\nV1,"two, or\nthree, ""lines""\n",Cat,True\nV2,"{long}",Cat,True\nV3,Name,Cat\n')
+    bad = [tuple(r) for r in csv_io.bad_csv_lines(spark, scratch).collect()]
+    assert bad == [("vendor_master.csv", 3, 3, 4)]

@@ -9,6 +9,7 @@ import pytest
 
 from estatebook.operators import dashboards
 from estatebook.plans import queries
+from estatebook.sources import csv as csv_io
 
 
 def test_display_names():
@@ -34,7 +35,7 @@ def test_display_rounding_is_half_even(spark):
 
 def test_written_table_has_display_header_and_order(spark, sf001, scratch):
     table = queries.dashboard_work_order_backlog(spark, sf001)
-    dashboards.write_table(table, f"{scratch}/backlog")
+    csv_io.write_csv(table, f"{scratch}/backlog", {c: dashboards.display_name(c) for c in table.columns})
     parts = sorted(glob.glob(f"{scratch}/backlog/part-*.csv"))
     lines = []
     for p in parts:
@@ -93,8 +94,5 @@ def test_watchlists_in_urgency_order(spark):
     assert [r.property_id for r in watchlists.budget_watchlist(budget, by_urgency=True).collect()] == ["P2", "P1"]
 
 
-def test_select_and_rename_names_every_missing_column(spark):
-    df = spark.createDataFrame([(1, 2)], "a int, b int")
-    assert dashboards.select_and_rename(df, {"b": "B", "a": "A"}).columns == ["B", "A"]
-    with pytest.raises(ValueError, match="missing columns: x, y"):
-        dashboards.select_and_rename(df, {"a": "A", "x": "X", "y": "Y"})
+def test_workload_rank_of_the_bi_table_is_long(spark, sf0001):
+    assert dict(queries.dashboard_manager_workload(spark, sf0001).dtypes)["workload_rank"] == "bigint"

@@ -60,10 +60,9 @@ def test_display_formats(spark):
     r = df.select(
         fmt.dollars("m").alias("a"), fmt.dollars_sign_inside("m").alias("b"), fmt.dollars_millions(F.col("m") * 1000).alias("c"),
         fmt.percent("r").alias("d"), fmt.whole("n").alias("e"),
-        fmt.direction_word(F.lit(0)).alias("f"), fmt.direction_word(F.lit(-1), positive_good=False).alias("g"),
     ).first()
     # Half to even: 1234.50 shows as 1,234 and 93.05% as 93.0%.
-    assert (r.a, r.b, r.c, r.d, r.e, r.f, r.g) == ("-$1,234", "$-1,234", "-$1.2M", "93.0%", "2,145", "was flat", "decreased")
+    assert (r.a, r.b, r.c, r.d, r.e) == ("-$1,234", "$-1,234", "-$1.2M", "93.0%", "2,145")
 
 
 def test_short_label(spark):
@@ -74,7 +73,7 @@ def test_short_label(spark):
 
 def test_bullet_list_skips_missing_items(spark):
     df = spark.createDataFrame([("a", None, "c")], "x string, y string, z string")
-    assert df.select(fmt.bullet_list([F.col("x"), F.col("y"), F.col("z")]).alias("b")).first()["b"] == "- a\n- c"
+    assert df.select(fmt.bullet_list(F.array("x", "y", "z")).alias("b")).first()["b"] == "- a\n- c"
 
 
 def test_small_negatives_that_round_to_zero_carry_no_sign(spark):
@@ -84,3 +83,8 @@ def test_small_negatives_that_round_to_zero_carry_no_sign(spark):
         fmt.dollars_millions(F.col("m") * 100_000).alias("c"),
     ).collect()
     assert [tuple(x) for x in r] == [("$0", "$0", "$0.0M"), ("$0", "$0", "$0.0M"), ("-$1", "$-1", "-$0.1M")]
+
+
+def test_millions_are_rounded_once(spark):
+    df = spark.createDataFrame([(Decimal("1349999.99"),), (Decimal("1250000.01"),), (Decimal("1250000.00"),)], "v decimal(18,2)")
+    assert [r.m for r in df.select(fmt.dollars_millions("v").alias("m")).collect()] == ["$1.3M", "$1.3M", "$1.2M"]

@@ -58,16 +58,14 @@ def test_narrative_changes_zero_nulls_and_groups(spark):
     assert len(notes) == 4
     first = [r for r in notes if str(r.month) == "2025-01-01"][0].notes
     second = [r for r in notes if str(r.month) == "2025-02-01"][0].notes
-    assert not any("prior month" in s for s in first)
-    assert "NOI was flat against the prior month." in second
-    assert "Actual income matched budget." in second
+    assert "NOI: $5" in first and "NOI: $5, unchanged" in second
     vendor = narrative.vendor_review_notes(report, ["property_manager_name"]).first().notes
-    # No invoices: counts print n/a and the exception rate falls back to zero.
-    assert vendor[0].startswith("n/a invoices") and "0.0% of volume" in vendor[1]
+    assert "Invoices: n/a" in vendor and "Share with an exception: n/a" in vendor
     kpis = {r.month: r for r in narrative.formatted_kpis(monthly.monthly_management_report(*_facts(spark))).collect()}
     assert [kpis[m].noi_direction for m in sorted(kpis)] == [None, "was flat"]
     docs = narrative.monthly_narrative(report, ["property_manager_name"]).collect()
-    assert len(docs) == 4 and all(d.markdown.startswith("# Monthly Property Management Summary") for d in docs)
+    assert len(docs) == 4 and {d.markdown.split("\n")[0] for d in docs} == {
+        f"# {name}, {month} 2025" for name in ("Avery", "Blake") for month in ("January", "February")}
 
 
 def test_executive_snapshot_rows(spark):
@@ -80,3 +78,21 @@ def test_executive_snapshot_rows(spark):
     assert snap["Portfolio NOI"] == "$-1,234"
     assert snap["Average occupancy"] == "93.0%"
     assert snap["AR outstanding"] == "n/a"
+
+
+def test_notes_and_questions_follow_the_months(spark):
+    fin = [{"financial_id": f"F{m}", "property_id": "P1", "month": f"2025-0{m}-01", "net_operating_income": noi,
+            "income_variance": gap, "ebitda": 100} for m, noi, gap in ((1, 100, 10), (2, 50, 10), (3, 60, -40))]
+    ar = [{"ar_id": "a", "property_id": "P1", "tenant_id": "T1", "month": "2025-03-01",
+           "collection_priority": "Critical", "outstanding_balance": "7.00"}]
+    report = monthly.monthly_management_report(*_facts(spark, fin_rows=fin, ar_rows=ar))
+    notes = {str(r.month): r.notes for r in narrative.financial_risk_notes(report).collect()}
+    assert notes["2025-02-01"][0] == "NOI: $50, down from $100"
+    assert notes["2025-03-01"][0] == "Income against budget: -$40, down from $10"
+    assert notes["2025-03-01"][-1] == "NOI: $60, up from $50"
+    asked = {str(r.month): " ".join(r.questions) for r in narrative.follow_up_questions(report).collect()}
+    assert "critical receivables" in asked["2025-03-01"] and "income gap of $40" in asked["2025-03-01"]
+    assert "critical receivables" not in asked["2025-02-01"] and "income gap" not in asked["2025-02-01"]
+    documents = {str(r.month): r.markdown for r in narrative.monthly_narrative(report).collect()}
+    assert "What got worse most: nOI" not in documents["2025-02-01"] and "What got worse most: NOI." in documents["2025-02-01"]
+    assert narrative.latest_kpi_snapshot(report).count() == 12

@@ -109,3 +109,39 @@ def test_reports_are_written_in_report_order(spark, sf0001, scratch):
     rows = csv_io.read_report(spark, path, schema).collect()
     keys = [(r.overdue_active_backlog_count, r.active_backlog_count) for r in rows]
     assert keys == sorted(keys, reverse=True)
+
+
+def _sizes(rows):
+    return {r.dashboard_name: r.row_count for r in rows.collect()}
+
+
+def test_each_input_folder_gets_its_own_saved_reports(spark, sf0001, data_root):
+    """With the default output folder, reports of one input never show up in another's BI tables."""
+    runs.report_exports_run(spark, sf0001)
+    other = f"{data_root}/odd"
+    sizes = _sizes(runs.dashboard_exports_run(spark, other))
+    assert sizes["dashboard_ar_risk"] == queries.dashboard_ar_risk(spark, other).count()
+    again = _sizes(runs.dashboard_exports_run(spark, sf0001))
+    assert again["dashboard_ar_risk"] == queries.dashboard_ar_risk(spark, sf0001).count() != sizes["dashboard_ar_risk"]
+
+
+def test_unfinished_runs_are_not_mixed_in_and_lost_reports_are_errors(spark, sf0001, scratch):
+    runs.report_exports_run(spark, sf0001, scratch, run_id="20000101T000000-a")
+    # A later run that stopped after its first report: there is no list of its reports.
+    queries.budget_variance(spark, sf0001).limit(1).write.csv(f"{scratch}/budget_variance/run=20000102T000000-b", header=True)
+    assert runs.reload_reports(spark, sf0001, scratch)["budget_variance"].count() > 1
+    os.rename(f"{scratch}/ar_aging/run=20000101T000000-a", f"{scratch}/moved")
+    with pytest.raises(FileNotFoundError):
+        runs.dashboard_exports_run(spark, sf0001, scratch)
+
+
+def test_missing_columns_and_unreadable_tables_are_errors(spark, sf0001, scratch):
+    from estatebook.sources.catalog import read_catalog
+
+    read_table(spark, sf0001, "tenants").drop("monthly_rent").write.parquet(f"{scratch}/tenants.parquet")
+    with pytest.raises(ValueError, match="monthly_rent"):
+        read_table(spark, scratch, "tenants")
+    os.makedirs(f"{scratch}/work_orders.parquet")
+    with pytest.raises(Exception, match="(?i)infer"):
+        read_catalog(spark, scratch, ["work_orders"], missing_ok=True)
+    assert read_catalog(spark, scratch, ["vendor_master"], missing_ok=True) == {}
