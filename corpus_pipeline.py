@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from estatebook.llm import fingerprints, language, packing, quality_rules
 from estatebook.llm.queries import tokenizer_file
-from estatebook.llm.tables import settled, shared_folder
+from estatebook.llm.tables import pass_few_rows, settled, shared_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,6 +21,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Without any labelled document there is nothing to judge by, and all stay.
     """
+    pass_few_rows(spark)
     parser = language.fit(language.training_texts(docs, F.lit(True)))
     if not parser.languages:
         return docs
@@ -38,6 +39,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document without an id stays.
     """
+    pass_few_rows(spark)
     groups = settled(fingerprints.near_copies(docs, shingle_words=3, max_bits=2))
     later = groups.where("doc_id != component_id").select("doc_id")
     kept = docs.join(later, "doc_id", "left_anti").select(*docs.columns)
@@ -48,6 +50,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens, packed into sequences of at most 1024: one row per piece, with its ids."""
+    pass_few_rows(spark)
     return packing.packed(packing.token_pieces(docs, tokenizer_file()))
 
 

@@ -23,6 +23,8 @@ BYTES = -1
 NEVER = np.iinfo(np.int64).max
 #: Longer words, and those with a line break, are first cut at characters that no longer piece contains.
 LONG_WORD = 32
+#: Texts that are encoded at a time.
+BLOCK = 2500
 #: Words that a process remembers at most.
 MOST_WORDS = 300_000
 
@@ -245,7 +247,8 @@ def piece_ids(documents: DataFrame, model_file: str, text: str = "text") -> Data
         if not kept:
             kept.update(model=read_pieces(model_file), words={})
         for batch in batches:
-            ids = encode(kept["model"], batch.fillna("").tolist(), kept["words"])
+            texts = batch.fillna("").tolist()
+            ids = [i for at in range(0, len(texts), BLOCK) for i in encode(kept["model"], texts[at : at + BLOCK], kept["words"])]
             out = [(None, None) if missing else (i, decode(kept["model"], i)) for i, missing in zip(ids, batch.isna())]
             yield pd.DataFrame(out, columns=["ids", "restored"])
 

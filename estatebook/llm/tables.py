@@ -24,6 +24,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def pass_few_rows(spark: SparkSession, rows: int = 1000) -> None:
+    """From now on, hand Python functions at most so many rows at a time.
+
+    Whole documents are long, and several stages run in the same Python
+    processes; the usual 10,000 rows would fill an executor's memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def settled(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and read it from the shared folder from then on (for narrow results)."""
     shared_folder(df.sparkSession)
