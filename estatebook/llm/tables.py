@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def pass_few_rows(spark: SparkSession, rows: int = 1000) -> None:
+def pass_few_rows(spark: SparkSession, rows: int = 300) -> None:
     """From now on, hand Python functions at most so many rows at a time.
 
     Whole documents are long, and several stages run in the same Python

@@ -12,7 +12,7 @@ from pyspark import Broadcast, SparkContext
 #: How byte-level BPE parts a text before merging; no token crosses these borders.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words that a process remembers at most; it encodes all others each time.
-MOST_WORDS = 150_000
+MOST_WORDS = 80_000
 
 
 def byte_letters() -> dict[str, int]:
