@@ -80,10 +80,19 @@ def at_latest_month(df: DataFrame, source: DataFrame, column: str = "month") ->
     return df.join(F.broadcast(latest), column, "left_semi")
 
 
+def latest_month_rows(df: DataFrame, column: str = "month") -> DataFrame:
+    """The rows of the table's latest month, which comes out as a date.
+
+    The stored text is compared, so that the filter reaches the scan and older
+    months' files and row groups are skipped.
+    """
+    latest = df.agg(F.max(iso_date(column)).cast("string"))
+    return with_month_date(df.where(F.col(column) == latest.scalar()), column)
+
+
 def latest_period_snapshot(financials: DataFrame) -> DataFrame:
     """The financial rows of the portfolio's latest month, repeats included."""
-    fin = with_month_date(financials)
-    return at_latest_month(fin, fin).select(
+    return latest_month_rows(financials).select(
         "financial_id",
         "property_id",
         "month",

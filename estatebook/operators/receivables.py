@@ -6,12 +6,12 @@ balance) do not count as carrying a balance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatebook.config import DEFAULT_THRESHOLDS, Thresholds
-from estatebook.functions import aging_rank, first_match, iso_date, money, priority_rank
-from estatebook.operators.financials import at_latest_month, property_attributes
+from estatebook.functions import aging_rank, first_match, half_up_ratio, iso_date, money, priority_rank
+from estatebook.operators.financials import latest_month_rows, property_attributes
 
 
 def ordinal_ranks(receivables: DataFrame) -> DataFrame:
@@ -47,6 +47,28 @@ def tenant_ar_summary(receivables: DataFrame) -> DataFrame:
     return _history(receivables, with_ranks=True)
 
 
+def receivables_roll_rates(receivables: DataFrame) -> DataFrame:
+    """Per month, how many tenants move from each aging bucket to each other one by the next month.
+
+    A tenant is in the worst bucket of its rows of a month.  One without a row in
+    the next month moves to null.  The latest month starts no moves.
+    """
+    month = F.trunc(iso_date("month"), "month")
+    buckets = receivables.select("property_id", "tenant_id", month.alias("month"), aging_rank("aging_bucket").alias("rank")).where(
+        "month IS NOT NULL"
+    )
+    by_tenant = Window.partitionBy("property_id", "tenant_id").orderBy("month")
+    follows = F.lead("month").over(by_tenant) == F.add_months("month", 1)
+    moves = (
+        buckets.groupBy("property_id", "tenant_id", "month").agg(F.max("rank").alias("aging_bucket_rank"))
+        .withColumn("next_aging_bucket_rank", F.when(follows, F.lead("aging_bucket_rank").over(by_tenant)))
+        .where(F.col("month") < buckets.agg(F.max("month")).scalar())
+        .groupBy("month", "aging_bucket_rank", "next_aging_bucket_rank").agg(F.count("*").alias("tenant_count"))
+    )
+    tenants = F.sum("tenant_count").over(Window.partitionBy("month", "aging_bucket_rank"))
+    return moves.withColumn("roll_rate", half_up_ratio("tenant_count", tenants, 4).cast("decimal(9,4)"))
+
+
 def ar_aging(
     receivables: DataFrame,
     tenants: DataFrame,
@@ -61,9 +83,8 @@ def ar_aging(
     receivable rows.  Receivable rows without a known tenant or property drop out.
     """
     t = thresholds
-    ar = receivables.withColumn("month", iso_date("month"))
     history = _history(receivables, with_ranks=False)
-    latest = at_latest_month(ar, ar).select(
+    latest = latest_month_rows(receivables).select(
         "property_id",
         "tenant_id",
         F.col("month").alias("latest_ar_month"),

@@ -15,7 +15,9 @@ vendor) partials as its state and finishes them with the same roll-up.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatebook.config import DEFAULT_THRESHOLDS, Thresholds
@@ -176,3 +178,53 @@ def work_order_backlog(
     per_property = _roll_up(backlog_partials(work_orders, ("property_id", "work_order_category")))
     vendors = work_orders.groupBy("property_id").agg(F.countDistinct("vendor_id").alias("vendors_assigned"))
     return _finish(per_property, vendors, properties, managers, thresholds)
+
+
+def work_order_backlog_history(
+    orders: DataFrame, months: Sequence[str] = tuple(f"2025-{m:02d}" for m in range(1, 13))
+) -> DataFrame:
+    """Per month and property, work orders opened and closed, and those open and overdue at its end.
+
+    ``months`` are written ``yyyy-MM``.  Each order becomes at most three changes
+    of the counts: in the month it opens, the month it is first overdue at the
+    end of, and the month it closes.  Changes are summed per property and month
+    before anything is counted up, so a large property is as cheap as a small
+    one.  An order without a valid closing date closes ``days_to_close`` after
+    opening; orders that close before opening, or are marked closed without a
+    closing day, are left out.
+    """
+    first, last = (F.lit(f"{m}-01").cast("date") for m in (min(months), max(months)))
+    opened = iso_date("opened_date")
+    timed = orders.select(
+        "work_order_id", "property_id", "status", opened.alias("opened"),
+        F.coalesce(iso_date("closed_date"), F.date_add(opened, F.col("days_to_close"))).alias("closed"),
+        F.greatest(opened, F.date_add(opened, F.col("sla_days") + 1)).alias("late"),
+    ).dropDuplicates(["work_order_id"]).where(
+        "opened IS NOT NULL AND (closed >= opened OR closed IS NULL AND NOT status <=> 'Closed')"
+    )
+
+    def change(day: str, opened: int, closed: int, overdue: Column) -> Column:
+        return F.struct(F.trunc(day, "month").alias("month"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"),
+                        overdue.alias("overdue"))
+
+    ever_late = F.coalesce(F.trunc("late", "month") < F.trunc("closed", "month"), F.col("late").isNotNull()).cast("int")
+    changes = timed.select("property_id", F.inline(F.array(
+        change("opened", 1, 0, F.lit(0)), change("late", 0, 0, ever_late), change("closed", 0, 1, -ever_late)
+    ))).where(F.col("month") <= last)
+    # All that happened before the first month is one change.
+    summed = changes.groupBy("property_id", F.greatest("month", F.add_months(first, -1)).alias("month")).agg(
+        *(F.sum(c).alias(c) for c in ("opened", "closed", "overdue"))
+    )
+    wanted = F.array(*(F.lit(f"{m}-01").cast("date") for m in months))
+    quiet = summed.select("property_id").distinct().select(
+        "property_id", F.explode(wanted).alias("month"), *(F.lit(0).cast("long").alias(c) for c in ("opened", "closed", "overdue"))
+    )
+    so_far = Window.partitionBy("property_id").orderBy("month")
+    return (
+        summed.unionByName(quiet).groupBy("property_id", "month")
+        .agg(F.sum("opened").alias("opened_count"), F.sum("closed").alias("closed_count"), F.sum("overdue").alias("overdue"))
+        .select("month", "property_id", "opened_count", "closed_count",
+                F.sum(F.col("opened_count") - F.col("closed_count")).over(so_far).alias("open_count"),
+                F.sum("overdue").over(so_far).alias("overdue_open_count"))
+        .where(F.array_contains(wanted, F.col("month")) & (F.greatest("opened_count", "closed_count", "open_count") > 0))
+    )

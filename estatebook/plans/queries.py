@@ -8,6 +8,8 @@ return DataFrames and can be composed directly.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from estatebook.operators import (
@@ -19,6 +21,7 @@ from estatebook.operators import (
     leases,
     monthly,
     narrative,
+    payables,
     quality,
     receivables,
     spend,
@@ -219,8 +222,8 @@ def check_date_parse(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_date_parse(_inputs(spark, folder))
 
 
-def check_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_month_coverage(_inputs(spark, folder))
+def check_month_coverage(spark: SparkSession, folder: str, months: Sequence[str] = quality.reporting_months()) -> DataFrame:
+    return quality.check_month_coverage(_inputs(spark, folder), months)
 
 
 def check_formulas(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,9 +268,12 @@ def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def validation_checks(spark: SparkSession, folder: str, expected_rows=None) -> DataFrame:
+def validation_checks(spark: SparkSession, folder: str, expected_rows: Mapping[str, int] | None = None,
+                      months: Sequence[str] = quality.reporting_months()) -> DataFrame:
     """Every validation check row over the inputs of ``folder``.
 
+    ``expected_rows`` gives row counts by table, and ``months`` the reporting
+    months (``yyyy-MM``) that every monthly table must cover.
     Checks that need a missing table are skipped rather than failing the run.
     """
     tables = _inputs(spark, folder)
@@ -277,7 +283,7 @@ def validation_checks(spark: SparkSession, folder: str, expected_rows=None) -> D
         quality.row_level_checks(tables),
         quality.check_primary_keys(tables),
         quality.check_foreign_keys(tables, with_sample=False),
-        quality.check_month_coverage(tables),
+        quality.check_month_coverage(tables, months),
     ]
     if "vendor_invoices" in tables:
         frames.append(quality.check_duplicate_invoices(tables["vendor_invoices"]))
@@ -469,3 +475,22 @@ def comparable_income_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 
 def unit_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return leases.unit_occupancy(*_t(spark, folder, "tenants", "monthly_financials", "property_base"))
+
+
+# Payments and movements ----------------------------------------------------
+
+
+def payables_aging(spark: SparkSession, folder: str) -> DataFrame:
+    return payables.payables_aging(*_t(spark, folder, "vendor_invoices", "vendor_master"))
+
+
+def duplicate_payment_review(spark: SparkSession, folder: str) -> DataFrame:
+    return payables.duplicate_payment_review(read_table(spark, folder, "vendor_invoices"))
+
+
+def receivables_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return receivables.receivables_roll_rates(read_table(spark, folder, "accounts_receivable"))
+
+
+def work_order_backlog_history(spark: SparkSession, folder: str) -> DataFrame:
+    return work_orders.work_order_backlog_history(read_table(spark, folder, "work_orders"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -228,16 +228,18 @@ def dashboard_exports_run(spark: SparkSession, folder: str, out_dir: str | None
 # Validation ----------------------------------------------------------------
 
 
-def source_validation_run(spark: SparkSession, folder: str, out_dir: str | None = None,
-                          run_id: str | None = None) -> DataFrame:
+def source_validation_run(spark: SparkSession, folder: str, out_dir: str | None = None, run_id: str | None = None,
+                          expected_rows: Mapping[str, int] | None = None,
+                          months: Sequence[str] = quality.reporting_months()) -> DataFrame:
     """Validate the inputs; write the check rows, the scorecard and the exception list.
 
-    A FAIL is reported, never raised.  The scorecard and exception list are
+    ``expected_rows`` (by table) and ``months`` (``yyyy-MM``) say what this
+    delivery should hold.  A FAIL is reported, never raised.  The scorecard and exception list are
     computed from the written check rows, so the checks run once.
     """
     out_dir = out_dir or default_out_dir(spark)
     run_id = run_id or new_run_id()
-    write_dataset(q.validation_checks(spark, folder), out_dir, "validation_checks", run_id, fmt="parquet")
+    write_dataset(q.validation_checks(spark, folder, expected_rows, months), out_dir, "validation_checks", run_id, fmt="parquet")
     checks = spark.read.parquet(latest_complete(spark, out_dir, "validation_checks"))
     write_dataset(quality.validation_scorecard(checks), out_dir, "validation_scorecard", run_id)
     write_dataset(quality.validation_exceptions(checks), out_dir, "validation_exceptions", run_id)
@@ -303,7 +305,9 @@ def monthly_narrative_run(spark: SparkSession, folder: str, out_dir: str | None
 # Full refresh --------------------------------------------------------------
 
 
-def portfolio_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def portfolio_refresh(spark: SparkSession, folder: str, out_dir: str | None = None,
+                      expected_rows: Mapping[str, int] | None = None,
+                      months: Sequence[str] = quality.reporting_months()) -> DataFrame:
     """Validate, build reports, BI tables and narratives, and write them all.
 
     Validation comes first and never stops the run.  The narrative is skipped
@@ -312,7 +316,7 @@ def portfolio_refresh(spark: SparkSession, folder: str, out_dir: str | None = No
     """
     out_dir = out_dir or default_out_dir(spark)
     run_id = new_run_id()
-    checks = source_validation_run(spark, folder, out_dir, run_id)
+    checks = source_validation_run(spark, folder, out_dir, run_id, expected_rows, months)
     rows = [("validation_checks", checks.count())]
     rows += [(r["report_name"], r["row_count"]) for r in report_exports_run(spark, folder, out_dir, run_id).collect()]
     rows += [(r["dashboard_name"], r["row_count"]) for r in dashboard_exports_run(spark, folder, out_dir, run_id).collect()]
