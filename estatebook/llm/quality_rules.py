@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatebook.llm.rates import lower_bound, prior_strength
-from estatebook.llm.tables import stored
+from estatebook.llm.tables import sent_if_small, stored
 
 #: What parts words, as a pattern.
 SPACES = r"[ \t-\r]+"
@@ -106,7 +106,7 @@ def judged(documents: DataFrame, host: str = "source", text: str = "text", max_f
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     hosts = hosts.withColumn("mean", F.lit(total.bad / total.n if total.n else 0.0))
     least = lower_bound(F.col("bad"), F.col("n"), F.col("mean"), prior_strength(hosts, "bad", "n", "mean"), z)
-    rejected = hosts.where(least > max_fail_rate).select("rejected_host")
+    rejected = sent_if_small(hosts.where(least > max_fail_rate).select("rejected_host"))
     return measured.join(rejected, measured[host] == rejected["rejected_host"], "left").withColumn(
         "kept", ~F.col("base_failed") & rejected["rejected_host"].isNull()
     ).drop(rejected["rejected_host"])

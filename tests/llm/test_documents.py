@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from estatebook.llm import fingerprints, language, licenses, packing, pieces, quality_rules, token_trees, tokens
 from estatebook.llm.queries import tokenizer_file
-from estatebook.llm.tables import connected_components
+from estatebook.llm.tables import connected_components, sent_if_small
 
 SCHEMA = "doc_id long, text string, lang string, source string, measures string"
 ODD = [None, "", " ", "\n\n", "x", "a b", "a b c a b c", "a\tb\r\nc", "é ü  漢字 🙂", "### | <a> & $5", "  spaced   out  \n x",
@@ -182,3 +182,12 @@ def test_licences_are_stated_or_inherited(spark):
     found = {r.path: (r.license, r.license_from) for r in licenses.file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert found["a/b/c/x.py"] == ("MIT", "a/b") and found["a/y.py"] == ("Apache-2.0", "a")
     assert found["q/own.py"] == ("CC-BY-NC-4.0", None) and found["z.py"] == found[None] == found["q/other.py"] == (None, None)
+
+
+@pytest.mark.parametrize("names", [[], ["a", "b"]])
+def test_only_short_lists_are_sent_to_all(spark, names):
+    listed = spark.createDataFrame([(n,) for n in names], "name string")
+    planned = lambda df: df._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" in planned(sent_if_small(listed))
+    long = sent_if_small(listed, most_bytes=-1)
+    assert "ResolvedHint" not in planned(long) and sorted(r.name for r in long.collect()) == names
