@@ -27,7 +27,8 @@ class Parser:
     """One automaton per language, joined into one table of steps.
 
     ``steps[state * width + symbol]`` is twice the next state's row, plus one
-    where a phrase ends before the symbol.
+    where a phrase ends before the symbol.  ``costs`` is what a phrase of each
+    language costs, against one from a sample of full length.
     """
 
     languages: list[str]
@@ -35,6 +36,7 @@ class Parser:
     width: int
     roots: np.ndarray
     steps: np.ndarray
+    costs: np.ndarray
 
 
 def training_texts(documents: DataFrame, usable: Column, sample_size: int = 64, lang: str = "lang", text: str = "text",
@@ -87,21 +89,24 @@ def suffix_automaton(sequence: list[int], width: int) -> np.ndarray:
 
 
 def fit(texts: dict[str, str], chars_per_language: int = 20_000, letters: int = 61) -> Parser:
-    """Build the automata from the same amount of text of each language.
+    """Build an automaton from the first ``chars_per_language`` symbols of each language's sample.
 
-    The first ``chars_per_language`` symbols of each sample are used, fewer in
-    all languages if one has less, so that no language wins by having more text.
+    A longer sample explains any text in fewer phrases.  So that no language
+    wins by having more text, a phrase costs the bits that name its place in
+    the sample and its length: fewer where the sample is shorter.  A sample
+    without a letter teaches nothing and is left out.
     """
+    texts = {label: t for label, t in texts.items() if any(map(str.isalpha, t))}
     frequent = [c for c, _ in Counter(c for t in texts.values() for c in t.lower() if c.isalpha()).most_common(letters)]
     symbols = np.full(0x110000, BREAK, dtype=np.uint8)
     symbols[[i for i in range(0x110000) if chr(i).isalpha()]] = OTHER
     symbols[[ord(c) for c in frequent]] = np.arange(3, 3 + len(frequent))
     width, languages = 3 + len(frequent), sorted(texts)
-    samples = [_symbols([texts[k]], symbols)[0] for k in languages]
-    size = min([chars_per_language, *(len(s) for s in samples if len(s))])
+    samples = [_symbols([texts[k]], symbols)[0][:chars_per_language] for k in languages]
+    bits = np.log2([chars_per_language, *map(len, samples)]) + np.log2(PIECE)
     steps, roots, offset = [], [], 0
     for sample in samples:
-        go = suffix_automaton(sample[:size].tolist(), width)
+        go = suffix_automaton(sample.tolist(), width)
         rows = np.arange(len(go), dtype=np.int64)[:, None]
         restart = np.where(go[0] < 0, 0, go[0])
         ends = go < 0
@@ -110,7 +115,8 @@ def fit(texts: dict[str, str], chars_per_language: int = 20_000, letters: int =
         steps.append((following * width * 2 + ends).astype(np.int32).ravel())
         roots.append(offset * width)
         offset += len(go)
-    return Parser(languages, symbols, width, np.array(roots, dtype=np.int32), np.concatenate(steps) if steps else np.zeros(0, np.int32))
+    return Parser(languages, symbols, width, np.array(roots, dtype=np.int32),
+                  np.concatenate(steps) if steps else np.zeros(0, np.int32), bits[1:] / bits[0])
 
 
 def _symbols(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,10 +156,10 @@ def identify(documents: DataFrame, parser: Parser, text: str = "text") -> DataFr
     """Add ``lang_pred`` and ``score`` to every document; they replace columns of these names.
 
     A text is parsed from left to right into the longest phrases that a
-    language's sample contains; the language that needs the fewest phrases for
-    each letter wins, ties go to the first by name.  ``score`` is the share of
-    phrases that the winner saves against the runner-up (0: a tie; 1: there is
-    only one language).  A null text, one without a letter, and any text when
+    language's sample contains; the language whose phrases cost the least wins,
+    ties go to the first by name.  With samples of one length that is the one
+    with the fewest phrases.  ``score`` is the share of the cost that the winner
+    saves against the runner-up (0: a tie; 1: there is only one language).  A null text, one without a letter, and any text when
     there is no labelled language get ``und`` and the score 0.
     """
     @F.pandas_udf("lang_pred string, score double")
@@ -167,7 +173,7 @@ def identify(documents: DataFrame, parser: Parser, text: str = "text") -> DataFr
                 chosen = [t for t, s in zip(texts, spoken) if s]
                 group = np.cumsum([len(t) for t in chosen]) // BLOCK
                 cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(chosen)]
-                counts = np.hstack([phrases(parser, chosen[a:b]) for a, b in zip(cuts, cuts[1:])])
+                counts = np.hstack([phrases(parser, chosen[a:b]) for a, b in zip(cuts, cuts[1:])]) * parser.costs[:, None]
                 best[spoken] = counts.argmin(axis=0)
                 ranked = np.sort(counts, axis=0)
                 score[spoken] = 1 - ranked[0] / ranked[1] if len(ranked) > 1 else 1.0

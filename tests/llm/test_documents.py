@@ -64,6 +64,23 @@ def test_language_needs_fewest_phrases(spark, odd_documents):
     assert language.identify(odd_documents, language.fit({})).where("lang_pred != 'und'").count() == 0
 
 
+@pytest.mark.parametrize("short", ["th", "e", "42", "das"])
+def test_a_short_sample_leaves_other_languages_alone(spark, short):
+    texts = {"aa": "the cat and the dog saw the bird in the tree " * 30, "bb": "der hund und die katze sahen den vogel im baum " * 30}
+    rows = [(text, lang) for lang, t in texts.items() for text in (t[9:90], t[:12], t[20:60])]
+    found = language.identify(spark.createDataFrame(rows, "text string, lang string"), language.fit({**texts, "a": short}))
+    assert [r.lang_pred for r in found.collect()] == [lang for _, lang in rows]
+
+
+def test_a_language_with_little_text_is_found(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").where("length(text) > 200")
+    texts = language.training_texts(documents.where("doc_id % 2 = 0"), F.lit(True))
+    held = documents.where("doc_id % 2 = 1 AND lang IS NOT NULL")
+    for label in texts:
+        found = language.identify(held, language.fit({**texts, label: texts[label][:1000]}))
+        assert found.where("lang = lang_pred").count() > 0.97 * held.count(), label
+
+
 def test_phrases_equal_a_plain_parse():
     sample, text = "abracadabra alakazam", "zam abra kadabra"
     count, rest = 0, text
