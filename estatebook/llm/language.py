@@ -20,6 +20,8 @@ PAD, BREAK, OTHER = 0, 1, 2
 PIECE = 256
 #: Characters of the texts that are parsed at a time.
 BLOCK = 1_000_000
+#: Characters that are learned from in each language.
+SAMPLE = 20_000
 
 
 @dataclass(frozen=True)
@@ -40,17 +42,33 @@ class Parser:
 
 
 def training_texts(documents: DataFrame, usable: Column, sample_size: int = 64, lang: str = "lang", text: str = "text",
-                   doc_id: str = "doc_id") -> dict[str, str]:
-    """``sample_size`` labelled texts of each language, picked by a hash of their ids."""
+                   doc_id: str = "doc_id", chars_per_language: int = SAMPLE) -> dict[str, str]:
+    """The openings of ``sample_size`` labelled texts of each language, picked by a hash of their ids.
+
+    All are cut to the length at which they have ``chars_per_language``
+    characters together, so that each text counts and no long one fills the
+    sample.  What stands between words is one space and counts as one character.
+    """
     labelled = documents.where(usable & F.col(lang).isNotNull() & F.col(text).isNotNull())
     first = Window.partitionBy("label").orderBy("h", "id")
     picked = (
         labelled.select(F.col(lang).alias("label"), F.col(doc_id).alias("id"), F.xxhash64(doc_id).alias("h"))
         .withColumn("place", F.row_number().over(first)).where(F.col("place") <= sample_size).select("label", "id")
     )
-    rows = labelled.select(F.col(lang).alias("label"), F.col(doc_id).alias("id"), F.col(text).alias("words")).join(
+    words = F.substring(F.regexp_replace("words", r"[^\p{L}]+", " "), 1, chars_per_language)
+    openings = labelled.select(F.col(lang).alias("label"), F.col(doc_id).alias("id"), F.col(text).alias("words")).join(
         F.broadcast(picked), ["label", "id"], "left_semi"
-    ).orderBy("label", "id").collect()
+    ).groupBy("label", "id").agg(F.min(words).alias("words"))
+    # From the shortest on, each text leaves an equal share of the rest to all that follow; the largest share fits.
+    by_length = Window.partitionBy("label").orderBy("length", "id")
+    before = F.coalesce(F.sum("length").over(by_length.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    following = F.count("*").over(by_length.rowsBetween(0, Window.unboundedFollowing))
+    share = F.ceil((chars_per_language - before) / following)
+    rows = (
+        openings.withColumn("length", F.length("words")).withColumn("share", share)
+        .withColumn("share", F.max("share").over(Window.partitionBy("label")).cast("int"))
+        .select("label", "id", F.expr("substring(words, 1, share)").alias("words")).orderBy("label", "id").collect()
+    )
     texts: dict[str, list[str]] = {}
     for row in rows:
         texts.setdefault(row.label, []).append(row.words)
@@ -88,7 +106,7 @@ def suffix_automaton(sequence: list[int], width: int) -> np.ndarray:
     return go[:size]
 
 
-def fit(texts: dict[str, str], chars_per_language: int = 20_000, letters: int = 61) -> Parser:
+def fit(texts: dict[str, str], chars_per_language: int = SAMPLE, letters: int = 61) -> Parser:
     """Build an automaton from the first ``chars_per_language`` symbols of each language's sample.
 
     A longer sample explains any text in fewer phrases.  So that no language

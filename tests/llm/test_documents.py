@@ -81,6 +81,14 @@ def test_a_language_with_little_text_is_found(spark, sf001):
         assert found.where("lang = lang_pred").count() > 0.97 * held.count(), label
 
 
+def test_every_picked_text_is_learned_from(spark):
+    sizes = [50_000, 10, 300, 9_000, 400, 12_000]
+    rows = [(i, chr(97 + i) * n, "en") for i, n in enumerate(sizes)] + [(9, "short,  text", "fr"), (9, "short,  text", "fr")]
+    found = language.training_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True), chars_per_language=3000)
+    assert [len(part) for part in found["en"].split("\n")] == [764, 10, 300, 764, 400, 764]
+    assert found["fr"] == "short text"
+
+
 def test_phrases_equal_a_plain_parse():
     sample, text = "abracadabra alakazam", "zam abra kadabra"
     count, rest = 0, text
