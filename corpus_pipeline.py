@@ -37,15 +37,20 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-copies, and one row of it.
 
-    A document without an id stays.
+    Different texts may share an id: rows of such ids are told apart by their
+    fingerprints.  A document without an id stays.
     """
     pass_few_rows(spark)
-    groups = settled(fingerprints.near_copies(docs, shingle_words=3, max_bits=2))
+    groups = settled(fingerprints.copy_groups(docs, shingle_words=3, max_bits=2))
     later = groups.where("doc_id != component_id").select("doc_id")
-    kept = docs.join(later, "doc_id", "left_anti").select(*docs.columns)
-    if groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    shared = settled(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if shared.isEmpty():
+        return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    single = docs.join(later.union(shared), "doc_id", "left_anti")
+    first = groups.where("doc_id = component_id").groupBy("component", "doc_id").agg(F.min("fingerprint").alias("fingerprint"))
+    several = docs.join(shared, "doc_id", "left_semi").withColumn("copy_print", fingerprints.fingerprint_of(F.col("text"), 3))
+    kept = several.join(first.select("doc_id", F.col("fingerprint").alias("copy_print")), ["doc_id", "copy_print"], "left_semi")
+    return single.select(*docs.columns).union(kept.dropDuplicates(["doc_id", "copy_print"]).select(*docs.columns))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

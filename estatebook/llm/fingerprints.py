@@ -34,8 +34,8 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > len(hashes)).view(">i8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every document.
+def fingerprint_of(text: Column, shingle_words: int) -> Column:
+    """The fingerprint (long) of every text.
 
     Words are runs of characters other than space, tab and line breaks, with
     A-Z in lower case.  A text with fewer words than a shingle is one shingle.
@@ -46,7 +46,7 @@ def fingerprints(documents: DataFrame, shingle_words: int, doc_id: str = "doc_id
         for batch in batches:
             yield pd.Series([fingerprint(t, shingle_words) for t in batch], dtype="int64")
 
-    return documents.select(F.col(doc_id).alias("doc_id"), of(F.col(text)).alias("fingerprint"))
+    return of(text)
 
 
 def pivot_distances(value: Column) -> list[Column]:
@@ -119,19 +119,26 @@ def _crowded(values: DataFrame, max_bits: int) -> DataFrame:
 
 def near_copies(documents: DataFrame, shingle_words: int = 5, max_bits: int = 3, doc_id: str = "doc_id",
                 text: str = "text") -> DataFrame:
+    """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every document; see ``copy_groups``."""
+    return copy_groups(documents, shingle_words, max_bits, doc_id, text).drop("component")
+
+
+def copy_groups(documents: DataFrame, shingle_words: int, max_bits: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` bits.
 
-    Returns ``doc_id``, ``fingerprint`` (long) and ``component_id``, the
-    smallest id of the group, for every input row.  Equal fingerprints are one
+    Returns ``doc_id``, ``fingerprint`` (long), ``component_id``, the smallest
+    id of the group, and ``component``, its smallest fingerprint, for every
+    input row.  Groups share a ``component_id`` if different texts share an id,
+    but never a ``component``.  Equal fingerprints are one
     node, however many documents share it, so exact copies cost nothing extra.
     Texts without words share the fingerprint 0 and thus one group.
     """
-    prints = settled(fingerprints(documents, shingle_words, doc_id, text))
+    prints = settled(documents.select(F.col(doc_id).alias("doc_id"), fingerprint_of(F.col(text), shingle_words).alias("fingerprint")))
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     groups = connected_components(near_pairs(nodes, max_bits))
     named = nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = named.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labels = named.join(smallest, "component").select("fingerprint", "component_id", "component")
+    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id", "component")

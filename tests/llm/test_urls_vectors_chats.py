@@ -59,6 +59,13 @@ def test_masks_cover_what_the_assistant_says(spark):
     assert tokenizer.decode(out[1].token_ids[first:end]) == " hi\n\n"
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    words = lambda seed: " ".join(f"w{seed}x{i}" for i in range(80))
+    rows = [(1, words(1)), (2, words(2)), (2, words(1)), (3, words(3)), (3, words(4)), (3, words(4)), (4, words(4)), (None, words(1))]
+    kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, words(1)), (1, words(1)), (2, words(2)), (3, words(3)), (3, words(4))]
+
+
 def test_pipeline_keeps_clean_documents_once(spark, scratch):
     words = lambda seed, n=80: " ".join(f"w{chr(97 + (seed * 7 + i * i) % 26)}{chr(97 + (seed + i) % 26)}{i % 9}" for i in range(n))
     rows = [(i, words(i), "en", "a", 1) for i in range(20)] + [(50, words(3), "en", "b", 1), (51, "short", "en", "a", 1), (52, None, None, None, None), (53, "123 " * 99, None, "a", 1)]
