@@ -13,30 +13,57 @@ from pyspark.sql import functions as F
 
 from estatebook.llm.tables import stored
 
+#: Name, kind, kind of work, version and date.
+GNU_LICENSES = (
+    ("GPL-2.0", "General", "program", "2", "June 1991"),
+    ("GPL-3.0", "General", "program", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General", "library", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General", "library", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "library", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "program", "3", "19 November 2007"),
+)
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 #: Names and texts of common licences: notices in files, and openings of licence files.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                    "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    *((f"CC-{short}-{v}", f"Licensed under CC {short} {v}") for short in CREATIVE_COMMONS for v in ("4.0", "3.0", "2.5", "2.0")),
+    *((f"CC-{short}-{v}", f"This work is licensed under a Creative Commons {long} {v} {kind} License")
+      for short, long in CREATIVE_COMMONS.items()
+      for v, kind in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    *((name, f"This work is licensed under the GNU {kind} Public License, version {v}") for name, kind, _, v, _ in GNU_LICENSES),
+    *((name, f"GNU {kind} Public License Version {v}, {date}") for name, kind, _, v, date in GNU_LICENSES),
+    *((name, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
+             f"Public License as published by the Free Software Foundation, either version {v} of the License, or (at your "
+             "option) any later version.") for name, kind, work, v, _ in GNU_LICENSES),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             'documentation files (the "Software"), to deal in the Software without restriction'),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Unlicense", "Released under the Unlicense"),
+)
+#: Conditions that turn the two-clause BSD licence, which opens with the same words, into a longer one.
+BSD_CONDITIONS = (
+    ("BSD-4-Clause", re.compile(r"(?i)all\W+advertising\W+materials")),
+    ("BSD-3-Clause", re.compile(r"(?i)neither\W+the\W+names?\W+of")),
 )
 TERM = re.compile(r"[^\W_]+(?:\.\d+)*")
+VERSION = re.compile(r"(?i)\bv(?:ersion)?\W*(\d+(?:\.\d+)*)|\b(\d+\.\d+)\b")
 #: Files of these names state the licence of their directory.
 LICENSE_FILE = r"(?i)^(un)?licen[sc]e|^copying"
 
@@ -45,6 +72,11 @@ def terms(text: str) -> Counter[str]:
     return Counter(TERM.findall(text.lower()))
 
 
+def versions(text: str) -> set[str]:
+    """The version numbers in a text, 2.0 as 2."""
+    return {re.sub(r"(\.0)+$", "", a or b) for a, b in VERSION.findall(text)}
+
+
 def rarity(files: DataFrame, vocabulary: Sequence[str], text: str = "text") -> dict[str, float]:
     """The inverse document frequency of every word of ``vocabulary`` over all files."""
     words = F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}.]+|\.(?!\d)")
@@ -61,6 +93,7 @@ def stated_license(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMP
     Each line and each paragraph of the whole text is compared with each
     template by the cosine of their word counts, weighted by rarity.  The best
     one of at least ``min_cosine`` counts, ties go to the first in the text.
+    A section that names other versions than the template doesn't match it.
     Words that no template has weigh as much as an average one that some have.
     A null or empty text states none.  The columns replace others of these names.
     """
@@ -68,12 +101,16 @@ def stated_license(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMP
     weight = rarity(files, sorted({w for _, c in counted for w in c}), text)
     average = sum(weight.values()) / len(weight)
     square = lambda counts: sum((n * weight.get(w, average)) ** 2 for w, n in counts.items())
-    models = [(name, {w: n * weight[w] ** 2 for w, n in c.items()}, math.sqrt(square(c))) for name, c in counted]
+    models = [(name, math.sqrt(square(c)), versions(t)) for (name, c), (_, t) in zip(counted, templates)]
+    products: dict[str, list[tuple[int, float]]] = {}
+    for at, (_, c) in enumerate(counted):
+        for w, n in c.items():
+            products.setdefault(w, []).append((at, n * weight[w] ** 2))
     # A text without any of a template's heaviest words can't reach the least cosine.
     heavy = set()
     for _, c in counted:
         rest = square(c)
-        for word in sorted(c, key=lambda w: (-c[w] * weight[w], w)):
+        for word in sorted(c, key=lambda w: (-c[w] * weight[w], -len(w), w)):
             if rest < min_cosine**2 * square(c):
                 break
             heavy.add(word)
@@ -90,11 +127,17 @@ def stated_license(files: DataFrame, templates: Sequence[tuple[str, str]] = TEMP
             if not rare.search(section.lower()):
                 continue
             counts = terms(section)
-            size = math.sqrt(square(counts))
-            for name, product, length in models:
-                cosine = sum(n * product.get(w, 0.0) for w, n in counts.items()) / (size * length) if size else 0.0
-                if cosine >= min_cosine and cosine > found[1] + 1e-12:
-                    found = (name, min(1.0, cosine), section)
+            size, common = math.sqrt(square(counts)), [0.0] * len(models)
+            for w, n in counts.items():
+                for at, product in products.get(w, ()):
+                    common[at] += n * product
+            for (name, length, stated), product in zip(models, common):
+                if product < min_cosine * size * length or product <= (found[1] + 1e-12) * size * length:
+                    continue
+                if not stated or not (named := versions(section)) or stated & named:
+                    found = (name, min(1.0, product / (size * length)), section)
+        if found[0] == "BSD-2-Clause":
+            found = (next((name for name, condition in BSD_CONDITIONS if condition.search(content)), found[0]), *found[1:])
         return found
 
     @F.pandas_udf("own_license string, license_score double, license_text string")

@@ -209,6 +209,30 @@ def test_licences_are_stated_or_inherited(spark):
     assert found["q/own.py"] == ("CC-BY-NC-4.0", None) and found["z.py"] == found[None] == found["q/other.py"] == (None, None)
 
 
+def test_each_licence_has_its_own_name(spark):
+    opening = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    endorse = "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products"
+    header = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+              "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.")
+    notices = {
+        "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0", "Licensed under CC0 1.0.": "CC0-1.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "   GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991": "GPL-2.0", "   GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": "GPL-3.0",
+        header: "LGPL-2.1", opening: "BSD-2-Clause", f"{opening}\n\n{endorse}": "BSD-3-Clause", "BSD 2-Clause License": "BSD-2-Clause",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.": None,
+    }
+    # Filler, so that words of licences are as rare as among other files.
+    rows = [(t,) for t in notices] + [(f"plain text {i}",) for i in range(2000)]
+    found = {r.text: r.own_license for r in licenses.stated_license(spark.createDataFrame(rows, "text string")).where("text NOT LIKE 'plain%'").collect()}
+    assert found == notices
+
+
 @pytest.mark.parametrize("names", [[], ["a", "b"]])
 def test_only_short_lists_are_sent_to_all(spark, names):
     listed = spark.createDataFrame([(n,) for n in names], "name string")
