@@ -85,6 +85,28 @@ def window_links(keyed: DataFrame, min_cosine: float, window: int) -> DataFrame:
     return keyed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).mapInPandas(compare, "a long, b long")
 
 
+def linked_groups(nodes: DataFrame, min_cosine: float, passes: int, window: int, seed: int) -> DataFrame:
+    """``node`` and ``component`` of every vector with a close one.
+
+    How many close pairs a round of ``passes`` finds depends on how the vectors
+    lie, and is lower where all point in similar directions.  So rounds with new
+    projections follow until one joins no more groups.
+    """
+    groups = None
+    while True:
+        links = window_links(projection_keys(nodes, passes, seed), min_cosine, window)
+        if groups is None:
+            groups = connected_components(links)
+        else:
+            of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+            ends = (F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b"))
+            joining = settled(links.distinct().join(of("a"), "a", "left").join(of("b"), "b", "left").select(*ends).where("a != b").distinct())
+            if joining.isEmpty():
+                return groups
+            groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(joining))
+        seed += 1
+
+
 def count_links(members: DataFrame, min_cosine: float) -> DataFrame:
     """``links`` of every vector: the copies of all vectors in its component that are close to it, itself included.
 
@@ -141,7 +163,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, passes: int = 12,
     ``vectors`` holds ``vec_id``, ``embedding`` and ``label``; other columns are
     not used.  Equal vectors are one node.  Each pass sorts the nodes by another
     random projection and compares neighbours; the links of all passes are
-    united to components.  Inside a component all vectors are then compared, so
+    united to components, until a round of ``passes`` joins no more.  Inside a component all vectors are then compared, so
     ``n_links`` misses a link only if no chain of found links joins its ends.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors that
@@ -155,7 +177,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, passes: int = 12,
         rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         .withColumn("size", F.size("embedding"))
     )
-    groups = connected_components(window_links(projection_keys(nodes, passes, seed), min_cosine, window))
+    groups = linked_groups(nodes, min_cosine, passes, window, seed)
     members = nodes.join(groups, nodes["vec_id"] == groups["node"]).select("component", "vec_id", "embedding", "copies")
     links = count_links(members, min_cosine).withColumnRenamed("vec_id", "linked_id")
     found = nodes.join(groups, nodes["vec_id"] == groups["node"], "left").join(

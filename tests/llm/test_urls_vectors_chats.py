@@ -43,6 +43,16 @@ def test_vector_links_equal_all_comparisons(spark):
     assert {i: (r.n_links, r.component_id) for i, r in found.items()} == {i: (len(links.get(i, ())), group[i]) for i in group}
 
 
+def test_close_pairs_are_found_among_vectors_of_one_direction(spark):
+    rng = np.random.default_rng(2)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = unit(np.eye(64)[0] * 1.5 + unit(rng.standard_normal((3000, 64))))
+    vectors[1::10] = unit(vectors[::10] + 0.19 * unit(rng.standard_normal((300, 64))))
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in embeddings.near_vectors(rows, window=2).collect()}
+    assert found == dict(enumerate(((vectors @ vectors.T >= 0.98).sum(axis=1) - 1).tolist()))
+
+
 @pytest.mark.parametrize("text", ["</turn>", "<\\turn>", "<\\\\says>x", "</", "<", "a<turn><says>x</turn>\\", "", "<|endoftext|>"])
 def test_texts_can_not_end_a_turn(text):
     turns = [("user", text), (text, "hello"), ("assistant", text)]
