@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatebook.llm.quality_rules import bound, fails, measures
 from estatebook.llm.rates import lower_bound, prior_strength, shrunk
 from estatebook.llm.tables import settled
 
@@ -46,11 +47,26 @@ def rule_of(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return found
 
 
-def main_text_words(html: Column) -> Column:
-    """Words of a page's paragraphs, without scripts, styles, navigation and comments."""
+def main_html(html: Column) -> Column:
+    """A page's paragraphs with their tags, without scripts, styles, navigation and comments."""
     body = F.regexp_replace(html, r"(?is)<(script|style|nav|header|footer)\b.*?</\1>|<!--.*?-->", " ")
-    paragraphs = F.regexp_replace(body, r"(?is)(\A|</p>).*?(?=<p\b|\z)", " ")
-    return F.size(F.array_remove(F.split(F.regexp_replace(paragraphs, r"<[^>]*>|\s+", " "), " "), ""))
+    return F.regexp_replace(body, r"(?is)(\A|</p>).*?(?=<p\b|\z)", " ")
+
+
+def bad_page(html: Column, min_words: int = 50, max_symbol_percent: int = 10, max_link_percent: int = 50) -> Column:
+    """Whether a page's paragraphs are short, repeat themselves, or are mostly symbols or links.
+
+    Symbols are counted against words, and links by the characters of their text.
+    """
+    plain = lambda part: F.regexp_replace(part, r"<[^>]*>|&\w+;|\s+", " ")
+    letters = lambda part: F.length(F.regexp_replace(plain(part), " ", ""))
+
+    def judged(main: Column) -> Column:
+        unlinked = F.regexp_replace(main, r"(?is)<a\b.*?</a>", " ")
+        linked = 100 * (letters(main) - letters(unlinked)) > max_link_percent * letters(main)
+        return bound(measures(plain(main)), lambda m: fails(m, min_words) | (100 * m["n_symbols"] > max_symbol_percent * m["n_words"]) | linked)
+
+    return bound(main_html(html), judged)
 
 
 def host_reputation(outcomes: DataFrame, two_label_suffixes: Sequence[str] = TWO_LABEL_SUFFIXES,
@@ -94,7 +110,7 @@ def judge_urls(pages: DataFrame, allow: Sequence[str] = (), block: Sequence[str]
 
     ``pages`` holds ``page_id``, ``url`` and ``html``; other columns are not
     used.  A page counts as bad when its paragraphs have under ``min_words``
-    words; pages without HTML have no such label.  The longest rule of ``allow``
+    words, repeat themselves, or are mostly symbols or links; pages without HTML have no such label.  The longest rule of ``allow``
     and ``block`` that fits decides.  Where none fits, a page is blocked when
     its host's rate of bad pages is above ``max_bad_rate`` with high
     probability (see ``host_reputation``).
@@ -106,7 +122,7 @@ def judge_urls(pages: DataFrame, allow: Sequence[str] = (), block: Sequence[str]
     """
     url = F.coalesce("url", F.lit(""))
     host, path = url_host(url), url_path(url)
-    bad = F.when(F.col("html").isNotNull(), (main_text_words(F.col("html")) < min_words).cast("int"))
+    bad = F.when(F.col("html").isNotNull(), bad_page(F.col("html"), min_words).cast("int"))
     bounds = host_reputation(pages.select(host.alias("host"), bad.alias("bad"))).select("host", "bad_rate_bound")
     own = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")
     by_rule = F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isNotNull(), "allow")

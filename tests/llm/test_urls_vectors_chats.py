@@ -9,7 +9,7 @@ import corpus_pipeline
 from estatebook.llm import chat, embeddings, url_reputation
 from estatebook.llm.queries import ALLOWED_URLS, BLOCKED_URLS, tokenizer_file
 
-TEXT = "<p>" + "word " * 60 + "</p>"
+TEXT = "<p>" + " ".join(f"word{i}" for i in range(60)) + "</p>"
 
 
 def test_longest_rule_wins_and_hosts_have_a_reputation(spark):
@@ -28,6 +28,16 @@ def test_longest_rule_wins_and_hosts_have_a_reputation(spark):
     assert found[100].verdict == "block" and found[200].verdict == "allow"
 
 
+def test_hosts_of_long_junk_are_blocked(spark):
+    words = [f"word{i}" for i in range(90)]
+    pages = {"repeats.org": "buy it now " * 40, "symbols.org": " $ ".join(words), "links.org": f"<a href='/x'>{' '.join(words)}</a> more",
+             "fine.org": " ".join(words) + " <a href='/y'>more</a>"}
+    rows = [(i, f"http://{host}/{i}", f"<p>{text}</p>") for host, text in pages.items() for i in range(60)]
+    rows += [(i, f"http://good{i % 9}.net/", TEXT) for i in range(600)]
+    found = url_reputation.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).where("verdict = 'block'")
+    assert {r.host for r in found.select("host").distinct().collect()} == {"repeats.org", "symbols.org", "links.org"}
+
+
 def test_vector_links_equal_all_comparisons(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((30, 16))
