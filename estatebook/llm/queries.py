@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatebook.llm import embeddings, fingerprints, language, packing, pieces, quality_rules, url_reputation
+from estatebook.llm import embeddings, fingerprints, language, likelihood, packing, pieces, quality_rules, url_reputation
 
 ALLOWED_URLS = ("com/", "www.example.com/en/")
 BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
@@ -62,3 +62,11 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     found = pieces.piece_ids(documents, tokenizer_file("piece_bpe_32k.model"))
     return found.select("doc_id", "ids", (F.col("restored") == F.col("text")).alias("exact"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under models of whole words and of subword pieces; a fifth is never learned from."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    found = likelihood.scored(documents, ~held_out, tokenizer_file("piece_bpe_32k.model"))
+    return found.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
