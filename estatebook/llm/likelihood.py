@@ -18,7 +18,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatebook.llm.tables import stored
+from estatebook.llm.tables import few_rows_at_a_time, stored
 from estatebook.llm.words import lower_ascii, spaced_words
 
 SPACE = "▁"
@@ -277,7 +277,7 @@ def scored(documents: DataFrame, learned: Column, model_file: str, doc_id: str =
         frequent[["known", "base", "score"]].to_numpy(dtype=np.float64),
     ))
 
-    @F.pandas_udf("n_words long, n_known long, base double, score double, rare array<struct<word: string, times: long>>")
+    @F.pandas_udf("n_words long, n_known long, base double, score double, rare string, times array<int>")
     def sums(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         places, values = table.value
         for batch in batches:
@@ -287,12 +287,17 @@ def scored(documents: DataFrame, learned: Column, model_file: str, doc_id: str =
                 at = np.fromiter(map(places.get, found, [-1] * len(found)), np.int64, len(found))
                 times = np.fromiter(found.values(), np.int64, len(found))
                 known, base, score = times[at >= 0] @ values[at[at >= 0]]
-                rare = [{"word": w.decode("utf-8", "surrogatepass"), "times": n} for w, n, i in zip(found, times.tolist(), at.tolist()) if i < 0]
-                out.append((int(times.sum()), int(known), base, score, rare))
-            yield pd.DataFrame(out, columns=["n_words", "n_known", "base", "score", "rare"])
-
-    parts = stored(rows.select("doc_id", "learned", F.monotonically_increasing_id().alias("row"), sums("text").alias("sums")).select("doc_id", "learned", "row", "sums.*"))
-    rare = parts.select("row", F.inline("rare")).join(words.drop("n"), "word").groupBy("row").agg(
+                rare = b" ".join([w for w, i in zip(found, at.tolist()) if i < 0]).decode("utf-8", "surrogatepass")
+                out.append((int(times.sum()), int(known), base, score, rare, times[at < 0]))
+            yield pd.DataFrame(out, columns=["n_words", "n_known", "base", "score", "rare", "times"])
+
+    with few_rows_at_a_time(spark):
+        parts = stored(
+            rows.select("doc_id", "learned", F.monotonically_increasing_id().alias("row"), sums("text").alias("sums"))
+            .select("doc_id", "learned", "row", "sums.*")
+        )
+    listed = F.arrays_zip(F.split("rare", " ").alias("word"), F.col("times").alias("times"))
+    rare = parts.where("rare != ''").select("row", F.inline(listed).alias("word", "times")).join(words.drop("n"), "word").groupBy("row").agg(
         F.sum(F.col("known").cast("long") * F.col("times")).alias("n_known"),
         F.sum(F.col("base") * F.col("times")).alias("base"), F.sum(F.col("score") * F.col("times")).alias("score"),
     )
