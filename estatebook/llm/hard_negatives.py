@@ -25,7 +25,7 @@ TREE = 8192
 ANCHORS = 32_768
 #: Children of a node at most, and points of a leaf, which are compared together.
 CHILDREN = 16
-LEAF = 128
+LEAF = 1024
 
 
 @dataclass(frozen=True)
@@ -112,8 +112,10 @@ def best_in_windows(tree: CoverTree, anchor: np.ndarray, anchor_id: int, label:
             open_nodes(first, end)
             continue
         leaf = slice(*tree.points[node])
-        scores, ids = tree.vectors[leaf] @ anchor, tree.ids[leaf]
-        fits = ((tree.labels[leaf] == label) == same_label) & (ids != anchor_id) & (scores >= least.min())
+        scores = tree.vectors[leaf] @ anchor
+        near = np.flatnonzero(scores >= least.min())
+        scores, ids = scores[near], tree.ids[leaf][near]
+        fits = ((tree.labels[leaf][near] == label) == same_label) & (ids != anchor_id)
         scores, ids = scores[fits], ids[fits]
         for i in range(len(low)):
             inside = (scores >= least[i]) & (scores <= high[i])

@@ -24,10 +24,10 @@ from estatebook.llm.words import lower_ascii, spaced_words
 SPACE = "▁"
 #: The factor of the substring hashes, which wrap around at 64 bits.
 BASE = np.uint64(0x9E3779B97F4A7C15)
-#: Leaves the upper 20 bits of a hash.
-SEEN_SHIFT = np.uint64(44)
+#: A vocabulary's pieces are found by the upper 20 bits of their mixed hashes.
+SLOT_BITS = 20
 #: Characters that are scored at a time, and words in one task.
-CHARACTERS_AT_ONCE = 1 << 17
+CHARACTERS_AT_ONCE = 1 << 15
 WORDS_PER_TASK = 50_000
 #: Words that make up at least one in so many of all words are scored without a join.
 #: There can't be more than this number of them.
@@ -40,15 +40,17 @@ PRIOR_WORDS = 10_000
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary's pieces by their sorted ``hashes``, and the natural logarithms of their probabilities.
+    """A vocabulary's pieces by their ``hashes``, and the natural logarithms of their probabilities.
 
-    The last of ``log_p`` belongs to no piece and is minus infinity.  ``bytes``
-    holds the pieces that spell a character without a piece of its own.
+    ``slots`` has the place of a piece with each slot, and ``following`` the place of
+    the next piece with the same one; -1 is none.  ``bytes`` holds the pieces that
+    spell a character without a piece of its own.
     """
 
     hashes: np.ndarray
     ids: np.ndarray
-    seen: np.ndarray
+    slots: np.ndarray
+    following: np.ndarray
     bytes: np.ndarray
     longest: int
     prior: np.ndarray
@@ -63,6 +65,11 @@ def text_hash(text: str) -> int:
     return value
 
 
+def slots_of(hashes: np.ndarray) -> np.ndarray:
+    """The slots of hashes.  Those of short pieces are small numbers, so all are mixed first."""
+    return hashes * BASE >> np.uint64(64 - SLOT_BITS)
+
+
 def read_model(model_file: str) -> PieceModel:
     """The pieces of a SentencePiece file, as likely as their scores say.
 
@@ -80,10 +87,10 @@ def read_model(model_file: str) -> PieceModel:
     prior[byte_ids] = prior[list(texts)].min()
     prior /= prior.sum()
     hashes = np.array([text_hash(t) for t in texts.values()], dtype=np.uint64)
-    order = np.argsort(hashes)
-    seen = np.zeros(1 << 20, dtype=bool)
-    seen[hashes >> SEEN_SHIFT] = True
-    model = PieceModel(hashes[order], np.array(list(texts))[order], seen, byte_ids, max(map(len, texts.values())), prior, prior, 0.0)
+    slots, following = np.full(1 << SLOT_BITS, -1, dtype=np.int32), np.full(len(hashes), -1, dtype=np.int32)
+    for i, slot in enumerate(slots_of(hashes).tolist()):
+        following[i], slots[slot] = slots[slot], i
+    model = PieceModel(hashes, np.array(list(texts)), slots, following, byte_ids, max(map(len, texts.values())), prior, prior, 0.0)
     return with_counts(model, np.zeros(size), 0)
 
 
@@ -95,21 +102,22 @@ def with_counts(model: PieceModel, counts: np.ndarray, texts: int) -> PieceModel
     total = counts.sum() + PRIOR_WORDS + texts + 1
     with np.errstate(divide="ignore"):
         log_p = np.log((counts + PRIOR_WORDS * model.prior) / total)
-    return replace(model, log_p=np.append(log_p, -np.inf), log_end=math.log((texts + 1) / total))
+    return replace(model, log_p=log_p, log_end=math.log((texts + 1) / total))
 
 
 @dataclass(frozen=True)
 class Lattices:
     """All ways to put some words together from pieces.
 
-    ``pieces[k - 1, w, i]`` is the piece of k characters that begins at character
-    i of word w, or -1, and ``scores`` has its logarithm.  ``spelled`` names the
+    Each row of ``edges`` is a piece in a word: its word, its first character, its
+    length and its id.  ``scores[k - 1, w, i]`` is the logarithm of the probability of the k
+    characters from character i of word w on as one piece.  ``spelled`` names the
     characters that are written as bytes, and ``forward[w, i]`` is the logarithm of the
     probability of the first i characters in all ways together.
     """
 
     lengths: np.ndarray
-    pieces: np.ndarray
+    edges: np.ndarray
     scores: np.ndarray
     spelled: dict[int, tuple[np.ndarray, np.ndarray]]
     forward: np.ndarray
@@ -137,17 +145,21 @@ def lattices(model: PieceModel, words: list[str]) -> Lattices:
     for i in range(size):
         prefix[:, i + 1] = prefix[:, i] * BASE + codes[:, i]
     longest = min(model.longest, size)
-    pieces = np.full((longest, len(words), size), -1, dtype=np.int32)
+    scores = np.full((longest, len(words), size), -np.inf)
+    edges = []
     for k in range(1, longest + 1):
         sought = prefix[:, k:] - prefix[:, : size - k + 1] * np.uint64(pow(int(BASE), k, 2**64))
-        word, start = np.nonzero(model.seen[sought >> SEEN_SHIFT])
-        sought = sought[word, start]
-        at = np.minimum(np.searchsorted(model.hashes, sought), len(model.hashes) - 1)
-        hit = model.hashes[at] == sought
-        pieces[k - 1, word[hit], start[hit]] = model.ids[at[hit]]
-    scores = model.log_p[pieces]
+        at = model.slots[slots_of(sought)]
+        word, start = np.nonzero(at >= 0)
+        sought, at = sought[word, start], at[word, start]
+        while (other := (at >= 0) & (model.hashes[at] != sought)).any():
+            at[other] = model.following[at[other]]
+        hit = at >= 0
+        word, start, piece = word[hit], start[hit], model.ids[at[hit]]
+        scores[k - 1, word, start] = model.log_p[piece]
+        edges.append(np.stack([word, start, np.full(len(word), k), piece]))
     spelled = {}
-    word, start = np.nonzero(pieces[0] < 0)
+    word, start = np.nonzero(scores[0] == -np.inf)
     for code in np.unique(codes[word, start]).tolist():
         chosen = codes[word, start] == code
         ids = model.bytes[list(chr(code).encode("utf-8", "surrogatepass"))]
@@ -157,7 +169,7 @@ def lattices(model: PieceModel, words: list[str]) -> Lattices:
     for end in range(1, size + 1):
         k = np.arange(1, min(longest, end) + 1)
         forward[:, end] = log_sum(forward[:, end - k].T + scores[k - 1, :, end - k])
-    return Lattices(lengths, pieces, scores, spelled, forward)
+    return Lattices(lengths, np.concatenate(edges, axis=1), scores, spelled, forward)
 
 
 def expected_counts(model: PieceModel, found: Lattices, times: np.ndarray) -> np.ndarray:
@@ -165,23 +177,22 @@ def expected_counts(model: PieceModel, found: Lattices, times: np.ndarray) -> np
 
     Every segmentation counts by its share of the word's probability.
     """
-    longest, n, size = found.pieces.shape
+    longest, n, size = found.scores.shape
     backward = np.full((n, size + 1), -np.inf)
     backward[np.arange(n), found.lengths] = 0
     for start in range(size - 1, -1, -1):
         k = np.arange(1, min(longest, size - start) + 1)
         inside = start < found.lengths
         backward[inside, start] = log_sum(found.scores[k - 1, :, start] + backward[:, start + k].T)[inside]
-    counts = np.zeros(len(model.log_p))
-    single = None
-    for k in range(1, longest + 1):
-        share = found.forward[:, : size - k + 1] + found.scores[k - 1, :, : size - k + 1] + backward[:, k:]
-        used = np.exp(share - found.total[:, None]) * times[:, None]
-        single = used if k == 1 else single
-        counts += np.bincount(found.pieces[k - 1, :, : size - k + 1].ravel() + 1, used.ravel(), len(counts))
-    counts = counts[1:]
+
+    def used(word: np.ndarray, start: np.ndarray, k: np.ndarray | int) -> np.ndarray:
+        share = found.forward[word, start] + found.scores[k - 1, word, start] + backward[word, start + k]
+        return np.exp(share - found.total[word]) * times[word]
+
+    word, start, k, piece = found.edges
+    counts = np.bincount(piece, used(word, start, k), len(model.prior))
     for code, (word, start) in found.spelled.items():
-        np.add.at(counts, model.bytes[list(chr(code).encode("utf-8", "surrogatepass"))], single[word, start].sum())
+        np.add.at(counts, model.bytes[list(chr(code).encode("utf-8", "surrogatepass"))], used(word, start, 1).sum())
     return counts
 
 
