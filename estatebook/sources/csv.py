@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from estatebook.schemas import CONTRACTS, TableContract
+from estatebook.sources.csv_records import BOM, csv_records, field_count, fields
 
-BOM = "﻿"
 # A quoted stretch of a line, which may stay open at its end.
 QUOTED = r'"[^"]*+"?'
 
@@ -76,19 +76,6 @@ def read_header(spark: SparkSession, path: str) -> list[str] | None:
     return [f[1:-1].replace('""', '"') if len(f) >= 2 and f[0] == f[-1] == '"' else f for f in line.split(",")]
 
 
-def _reader(spark: SparkSession, multi_line: bool):
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("encoding", "UTF-8")
-        .option("nullValue", "")
-        .option("mode", "FAILFAST")
-        # Without this a malformed line passes when a query needs few columns.
-        .option("columnPruning", False)
-    )
-
-
 def cast_to_contract(raw: DataFrame, contract: TableContract) -> DataFrame:
     """Cast text columns to the declared types; integers go through a decimal."""
     cols = []
@@ -103,22 +90,28 @@ def cast_to_contract(raw: DataFrame, contract: TableContract) -> DataFrame:
     return raw.select(*cols)
 
 
-def read_csv_table(spark: SparkSession, path: str, contract: TableContract, multi_line: bool = True) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, contract: TableContract) -> DataFrame:
     """One CSV export with its declared schema (never inferred).
 
-    ``multi_line`` allows line breaks inside quoted fields; it makes each file
-    one split, so very large exports should be split into several files.
+    Large files are read by several tasks, also where quoted fields hold line
+    breaks.  A record that is too short or too long fails the read, whichever
+    columns a query uses.
     """
-    text_schema = StructType([StructField(n, StringType(), True) for n in contract.column_names])
-    raw = _reader(spark, multi_line).schema(text_schema).csv(path)
-    return cast_to_contract(raw, contract)
+    return cast_to_contract(read_text_table(spark, path, contract.column_names), contract)
+
+
+def read_text_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """One CSV export as text, with its columns named in order; a malformed record fails the read."""
+    width = field_count(F.col("record"))
+    wrong = F.raise_error(F.concat(F.lit("record with "), width, F.lit(f" fields instead of {len(columns)} in "), "file"))
+    whole = csv_records(spark, [path]).where(F.when(width == len(columns), True).otherwise(wrong.cast("boolean")))
+    return whole.select(fields(F.col("record"), columns).alias("r")).select("r.*")
 
 
 def csv_catalog_scan(
     spark: SparkSession,
     folder: str,
     contracts: Mapping[str, TableContract] = CONTRACTS,
-    multi_line: bool = True,
 ) -> dict[str, DataFrame]:
     """Every ``*.csv`` of ``folder`` (not subfolders) as the table named by its stem.
 
@@ -133,12 +126,11 @@ def csv_catalog_scan(
     for stem, path, _ in files:
         contract, header = contracts.get(stem), read_header(spark, path)
         if contract is None:
-            columns = StructType([StructField(n, StringType(), True) for n in header or ()])
-            tables[stem] = _reader(spark, multi_line).schema(columns).csv(path)
+            tables[stem] = read_text_table(spark, path, header) if header else spark.createDataFrame([], StructType())
             continue
         if header != contract.column_names:
             raise ValueError(f"{path}: header does not match the columns of {stem}")
-        tables[stem] = read_csv_table(spark, path, contract, multi_line)
+        tables[stem] = read_csv_table(spark, path, contract)
     return tables
 
 
@@ -229,13 +221,6 @@ def _with_earlier(lines: DataFrame, count: str) -> DataFrame:
     return lines.join(sums.select("file_name", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), ["file_name", "block"])
 
 
-def strict_read(spark: SparkSession, path: str, contract: TableContract) -> DataFrame:
-    """A CSV read that fails on any malformed line, whichever columns a query uses."""
-    text_schema = StructType([StructField(n, StringType(), True) for n in contract.column_names])
-    raw = _reader(spark, multi_line=False).option("enforceSchema", False).schema(text_schema).csv(path)
-    return cast_to_contract(raw, contract)
-
-
 def write_csv(df: DataFrame, path: str, header_names: Mapping[str, str] | None = None) -> None:
     """Write ``df`` as headered CSV that reads back unchanged.
 

@@ -9,8 +9,11 @@ from decimal import Decimal
 
 import pytest
 
-from estatebook.schemas import VENDOR_MASTER, WORK_ORDERS
+from estatebook.plans import intake
+from estatebook.schemas import CONTRACTS, TABLE_NAMES, VENDOR_MASTER, WORK_ORDERS
 from estatebook.sources import csv as csv_io
+from estatebook.sources.catalog import read_table
+from estatebook.sources.csv_records import csv_lines
 
 BOM = "﻿"
 
@@ -64,7 +67,7 @@ def test_bad_lines_are_listed_and_fail_a_strict_read(spark, scratch):
                  for r in csv_io.bad_csv_lines(spark, scratch).collect())
     assert bad == [("vendor_master.csv", 3, 3, 4), ("vendor_master.csv", 6, 5, 4), ("work_orders.csv", 0, 0, 0)]
     with pytest.raises(Exception):
-        csv_io.strict_read(spark, f"{scratch}/vendor_master.csv", VENDOR_MASTER).select("vendor_id").collect()
+        csv_io.read_csv_table(spark, f"{scratch}/vendor_master.csv", VENDOR_MASTER).select("vendor_id").collect()
 
 
 def test_written_reports_read_back_unchanged(spark, scratch):
@@ -91,3 +94,45 @@ def test_line_breaks_and_long_text_in_quotes_are_no_bad_lines(spark, scratch):
            f'{header}\nV1,"two, or\nthree, ""lines""\n",Cat,True\nV2,"{long}",Cat,True\nV3,Name,Cat\n')
     bad = [tuple(r) for r in csv_io.bad_csv_lines(spark, scratch).collect()]
     assert bad == [("vendor_master.csv", 3, 3, 4)]
+
+
+def test_one_file_with_line_breaks_in_quotes_is_read_by_several_tasks(spark, scratch):
+    rows = [(f"V{i}", f'name {i}\n"quoted",\n\nend' if i % 3 else "plain, one", "x\n" * (i % 50), None if i % 7 else "True") for i in range(4000)]
+    rows[2000] = ("V2000", "line\n," * 9000, "longer than a split", "True")
+    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    body = "".join(",".join(map(quoted, r)) + ("\r\n" if i % 2 else "\n") for i, r in enumerate(rows))
+    _write(f"{scratch}/vendor_master.csv", BOM + ",".join(VENDOR_MASTER.column_names) + "\n" + body)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        table = csv_io.read_csv_table(spark, f"{scratch}/vendor_master.csv", VENDOR_MASTER)
+        assert csv_lines(spark, [f"{scratch}/vendor_master.csv"]).select("block").distinct().count() > 10
+        found = sorted(map(tuple, table.collect()), key=lambda r: int(r[0][1:]))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == [tuple(v or None for v in r) for r in rows]
+
+
+def test_a_delivery_is_taken_in_table_by_table(spark, scratch):
+    contracts = {name: CONTRACTS[name] for name in ("vendor_master", "property_managers", "work_orders", "tenants", "monthly_summary_inputs")}
+    _write(f"{scratch}/vendor_master.csv", 'synthetic_record,vendor_id,more,vendor_name,default_invoice_category\nTrue,V1,x,"a\nb",HVAC\n')
+    _write(f"{scratch}/property_managers.csv", ",".join(CONTRACTS["property_managers"].column_names) + "\nPM-1,Ann\n")
+    _write(f"{scratch}/tenants.csv", "")
+    _write(f"{scratch}/work_orders.csv", "work_order_id\nWO-1\nWO-2\n")
+    _write(f"{scratch}/parking.csv", "space,fee\nA1\nA2,3\n")
+    found = intake.export_intake_run(spark, scratch, f"{scratch}/out", "one", {"vendor_master": 1, "tenants": 5, "work_orders": 3}, contracts=contracts)
+    rows = {r.table_name: tuple(r)[1:] for r in found.collect()}
+    assert rows == {
+        "vendor_master": ("accepted", 1, 0, [], True, None), "property_managers": ("rejected", 1, 1, [], None, None),
+        "tenants": ("rejected", 0, 0, [], False, None), "monthly_summary_inputs": ("missing", 0, 0, [], None, None),
+        "work_orders": ("rejected", 2, 0, CONTRACTS["work_orders"].column_names[1:], False, None), "parking": ("unexpected", 2, 1, [], None, None)}
+    assert read_table(spark, intake.published_folder(f"{scratch}/out", "one"), "vendor_master").collect() == [("V1", "a\nb", "HVAC", "True")]
+    with pytest.raises(intake.DeliveryIncomplete, match="leasing_pipeline: no file.*tenants: empty file"):
+        intake.reports_from_exports(spark, scratch, f"{scratch}/out")
+
+
+def test_reports_are_built_from_a_whole_delivery(spark, sf0001, scratch):
+    for name in TABLE_NAMES:
+        csv_io.write_csv(read_table(spark, sf0001, name), f"{scratch}/in/{name}.csv")
+    made = intake.reports_from_exports(spark, f"{scratch}/in", f"{scratch}/out")
+    assert made.count() == 6 and made.where("row_count = 0").isEmpty()
