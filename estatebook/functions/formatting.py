@@ -48,6 +48,13 @@ def dollars_millions(c: Column | str) -> Column:
     )
 
 
+def dollars_short(c: Column | str) -> Column:
+    """An amount by its size: ``$1.2M`` from a million on, ``$12K`` from a thousand on, else ``$950``."""
+    v = _col(c).cast("decimal(24,6)")
+    thousands = F.concat(dollars(v * F.lit("0.001").cast("decimal(4,3)")), F.lit("K"))
+    return F.when(F.abs(v) >= 1_000_000, dollars_millions(v)).when(F.abs(v) >= 1_000, thousands).otherwise(dollars(v))
+
+
 def percent(c: Column | str) -> Column:
     """A ratio as a percentage to one place: ``0.93`` gives ``93.0%``."""
     v = _col(c).cast("decimal(38,6)")

@@ -45,12 +45,23 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 class Rule:
-    """One row-level check: an aggregate counting failing rows of one table."""
+    """One row-level check: an aggregate counting failing rows of one table.
+
+    ``fails`` tells whether a single row fails, and ``shown`` is the text that shows
+    why; a rule that asks for no correction has neither.
+    """
 
     def __init__(self, area: str, check: str, failures: Column, bad: str = "FAIL", detail: str = "failing rows",
-                 only_when_failing: bool = False):
+                 only_when_failing: bool = False, fails: Column | None = None, shown: Column | None = None):
         self.area, self.check, self.failures, self.bad = area, check, failures, bad
         self.detail, self.only_when_failing = detail, only_when_failing
+        self.fails, self.shown = fails, shown
+
+
+def row_rule(area: str, check: str, fails: Column, columns: Sequence[str], detail: str) -> Rule:
+    """A rule that counts the rows for which ``fails`` is true, and shows their values of ``columns``."""
+    values = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("null"))) for c in columns]
+    return Rule(area, check, _count_if(fails), "FAIL", detail, fails=fails, shown=F.concat_ws(", ", *values))
 
 
 def evaluate_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -102,8 +113,8 @@ def row_hash(df: DataFrame) -> Column:
     return F.expr(f"xxhash64({', '.join(cols)}, {nulls})")
 
 
-def duplicate_row_count(df: DataFrame) -> DataFrame:
-    """One row ``_dups``: rows beyond the first copy of each full row (nulls equal).
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """Each full row that occurs more than once (nulls equal), with its ``count``.
 
     Rows are first counted by their 64-bit hash, which ships a few bytes per row
     through the shuffle instead of the whole row.  Only rows whose hash occurs
@@ -116,8 +127,12 @@ def duplicate_row_count(df: DataFrame) -> DataFrame:
     keyed = df.withColumn("_h", row_hash(df))
     repeated = keyed.groupBy("_h").count().where(F.col("count") > 1).select("_h")
     candidates = keyed.join(repeated, "_h", "left_semi")
-    groups = candidates.groupBy("_h", *[F.col(_q(c)) for c in df.columns]).count()
-    return groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("_dups"))
+    return candidates.groupBy("_h", *[F.col(_q(c)) for c in df.columns]).count().where(F.col("count") > 1)
+
+
+def duplicate_row_count(df: DataFrame) -> DataFrame:
+    """One row ``_dups``: rows beyond the first copy of each full row (nulls equal)."""
+    return repeated_rows(df).agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("_dups"))
 
 
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -247,7 +262,9 @@ def _null_cells(cols: Sequence[str]) -> Column:
 def null_rules(name: str, df: DataFrame, contracts: Mapping[str, TableContract] = CONTRACTS) -> list[Rule]:
     declared = [c for c in contracts[name].nullable if c in df.columns]
     others = [c for c in df.columns if c not in declared]
-    rules = [Rule(name, "unexpected null values", _null_cells(others), "FAIL", "null cells in required columns")]
+    missing = F.concat_ws(", ", *(F.when(F.col(_q(c)).isNull(), F.lit(c)) for c in others))
+    rules = [Rule(name, "unexpected null values", _null_cells(others), "FAIL", "null cells in required columns",
+                  fails=missing != "", shown=F.concat(F.lit("null: "), missing))]
     if declared:
         rules.append(Rule(name, "documented nullable fields", _null_cells(declared), "WARN",
                           "null cells in " + ", ".join(declared), only_when_failing=True))
@@ -350,11 +367,8 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], with_sample: bool = True
 
 def date_rules(name: str, contracts: Mapping[str, TableContract] = CONTRACTS) -> list[Rule]:
     contract = contracts[name]
-    rules = [Rule(name, f"date parse: {c}", _count_if(F.col(c).isNotNull() & ~valid_year(c)), "FAIL",
-                  "values do not parse") for c in contract.year_columns]
-    rules += [Rule(name, f"date parse: {c}", _count_if(F.col(c).isNotNull() & iso_date(c).isNull()), "FAIL",
-                   "values do not parse") for c in contract.date_columns]
-    return rules
+    unreadable = {c: ~valid_year(c) for c in contract.year_columns} | {c: iso_date(c).isNull() for c in contract.date_columns}
+    return [row_rule(name, f"date parse: {c}", F.col(c).isNotNull() & bad, [c], "values do not parse") for c, bad in unreadable.items()]
 
 
 def check_date_parse(tables: Mapping[str, DataFrame], contracts: Mapping[str, TableContract] = CONTRACTS) -> DataFrame:
@@ -420,8 +434,8 @@ def formula_rules(name: str, tolerance: str = "0.02") -> list[Rule]:
     rules = []
     for label, stored, (a, op, b) in FORMULAS.get(name, ()):
         expected = F.col(a) - F.col(b) if op == "-" else F.col(a) * F.col(b)
-        rules.append(Rule(name, label, _count_if(departs(F.col(stored), expected, tolerance)), "FAIL",
-                          f"rows off by more than {tolerance}"))
+        rules.append(row_rule(name, label, departs(F.col(stored), expected, tolerance), [stored, a, b],
+                              f"rows off by more than {tolerance}"))
     return rules
 
 
@@ -431,15 +445,15 @@ def check_formulas(tables: Mapping[str, DataFrame], tolerance: str = "0.02") ->
 
 
 RANGE_RULES = {
-    "monthly_financials": lambda: [Rule("monthly_financials", "occupancy_rate between 0 and 1",
-                                        _count_if((F.col("occupancy_rate") < 0) | (F.col("occupancy_rate") > 1)),
-                                        "FAIL", "rows out of range")],
-    "leasing_pipeline": lambda: [Rule("leasing_pipeline", "probability between 0 and 1",
-                                      _count_if((F.col("probability") < 0) | (F.col("probability") > 1)),
-                                      "FAIL", "rows out of range")],
-    "tenants": lambda: [Rule("tenants", "lease_end_date on or after lease_start_date",
-                             _count_if(iso_date("lease_end_date") < iso_date("lease_start_date")),
-                             "FAIL", "leases end before they start")],
+    "monthly_financials": lambda: [row_rule("monthly_financials", "occupancy_rate between 0 and 1",
+                                            (F.col("occupancy_rate") < 0) | (F.col("occupancy_rate") > 1),
+                                            ["occupancy_rate"], "rows out of range")],
+    "leasing_pipeline": lambda: [row_rule("leasing_pipeline", "probability between 0 and 1",
+                                          (F.col("probability") < 0) | (F.col("probability") > 1),
+                                          ["probability"], "rows out of range")],
+    "tenants": lambda: [row_rule("tenants", "lease_end_date on or after lease_start_date",
+                                 iso_date("lease_end_date") < iso_date("lease_start_date"),
+                                 ["lease_start_date", "lease_end_date"], "leases end before they start")],
 }
 
 
@@ -451,12 +465,12 @@ def check_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
 def invoice_flag_rules() -> list[Rule]:
     late_expected = F.coalesce(iso_date("paid_date") > iso_date("due_date"), F.lit(False))
     return [
-        Rule("vendor_invoices", "missing_gl_code_flag matches null gl_code",
-             _count_if(truthy("missing_gl_code_flag") != F.col("gl_code").isNull()), "FAIL",
-             "flags disagree with gl_code"),
-        Rule("vendor_invoices", "late_payment_flag matches paid_date > due_date",
-             _count_if(F.col("paid_date").isNotNull() & (truthy("late_payment_flag") != late_expected)), "FAIL",
-             "paid invoices with a wrong late flag"),
+        row_rule("vendor_invoices", "missing_gl_code_flag matches null gl_code",
+                 truthy("missing_gl_code_flag") != F.col("gl_code").isNull(), ["missing_gl_code_flag", "gl_code"],
+                 "flags disagree with gl_code"),
+        row_rule("vendor_invoices", "late_payment_flag matches paid_date > due_date",
+                 F.col("paid_date").isNotNull() & (truthy("late_payment_flag") != late_expected),
+                 ["late_payment_flag", "paid_date", "due_date"], "paid invoices with a wrong late flag"),
     ]
 
 
@@ -464,12 +478,11 @@ def work_order_rules() -> list[Rule]:
     closed = F.coalesce(F.col("status") == "Closed", F.lit(False))
     overdue_expected = F.coalesce(F.col("days_to_close") > F.col("sla_days"), F.lit(False))
     return [
-        Rule("work_orders", "closed_date aligns to work order status",
-             _count_if(closed & F.col("closed_date").isNull()) + _count_if(~closed & F.col("closed_date").isNotNull()),
-             "FAIL", "orders with a misplaced closing date"),
-        Rule("work_orders", "overdue_flag matches days_to_close > sla_days",
-             _count_if(closed & (truthy("overdue_flag") != overdue_expected)), "FAIL",
-             "closed orders with a wrong overdue flag"),
+        row_rule("work_orders", "closed_date aligns to work order status", closed == F.col("closed_date").isNull(),
+                 ["status", "closed_date"], "orders with a misplaced closing date"),
+        row_rule("work_orders", "overdue_flag matches days_to_close > sla_days",
+                 closed & (truthy("overdue_flag") != overdue_expected), ["overdue_flag", "days_to_close", "sla_days"],
+                 "closed orders with a wrong overdue flag"),
     ]
 
 

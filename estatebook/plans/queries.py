@@ -13,8 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from estatebook.operators import (
+    arrears,
     comparables,
     compliance,
+    corrections,
     dashboards,
     financials,
     invoices,
@@ -494,3 +496,18 @@ def receivables_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def work_order_backlog_history(spark: SparkSession, folder: str) -> DataFrame:
     return work_orders.work_order_backlog_history(read_table(spark, folder, "work_orders"))
+
+
+def data_correction_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record that fails a validation rule, with the rule and the values at fault."""
+    return corrections.data_correction_list({n: df for n, df in _inputs(spark, folder).items() if n != "raw_comparables"})
+
+
+def arrears_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tenant's chance of carrying a balance next month, and the same for the latest month as a back-test."""
+    return arrears.arrears_forecast(*_t(spark, folder, "accounts_receivable")).drop("share_before")
+
+
+def arrears_forecast_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good the arrears forecast was for the latest month, beside the plain share of months in arrears."""
+    return arrears.forecast_quality(arrears.arrears_forecast(*_t(spark, folder, "accounts_receivable")))

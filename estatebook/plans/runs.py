@@ -240,7 +240,7 @@ def source_validation_run(spark: SparkSession, folder: str, out_dir: str | None
     out_dir = out_dir or default_out_dir(spark)
     run_id = run_id or new_run_id()
     write_dataset(q.validation_checks(spark, folder, expected_rows, months), out_dir, "validation_checks", run_id, fmt="parquet")
-    checks = spark.read.parquet(latest_complete(spark, out_dir, "validation_checks"))
+    checks = spark.read.parquet(f"{out_dir}/validation_checks/run={run_id}")
     write_dataset(quality.validation_scorecard(checks), out_dir, "validation_scorecard", run_id)
     write_dataset(quality.validation_exceptions(checks), out_dir, "validation_exceptions", run_id)
     return checks

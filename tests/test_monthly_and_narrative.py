@@ -96,3 +96,20 @@ def test_notes_and_questions_follow_the_months(spark):
     documents = {str(r.month): r.markdown for r in narrative.monthly_narrative(report).collect()}
     assert "What got worse most: nOI" not in documents["2025-02-01"] and "What got worse most: NOI." in documents["2025-02-01"]
     assert narrative.latest_kpi_snapshot(report).count() == 12
+
+
+def test_the_month_before_is_the_report_month_before(spark):
+    fin = [{"financial_id": f"F{m}", "property_id": "P1", "month": f"2025-0{m}-01", "net_operating_income": 10 * m} for m in (1, 5)]
+    rows = {r.kpi: (r.value, r.month_before) for r in narrative.latest_kpi_snapshot(monthly.monthly_management_report(*_facts(spark, fin_rows=fin))).collect()}
+    assert rows["Month"] == ("2025-05", "2025-01") and rows["NOI"] == ("$50", "$10")
+
+
+def test_receivable_and_operations_notes(spark):
+    fin = [{"financial_id": f"F{m}", "property_id": "P1", "month": f"2025-0{m}-01"} for m in (1, 2)]
+    ar = [{"ar_id": f"a{i}", "property_id": "P1", "tenant_id": f"T{i}", "month": f"2025-0{m}-01", "collection_priority": p, "outstanding_balance": b}
+          for i, (m, p, b) in enumerate([(1, "High", 30), (2, "Critical", 50), (2, "Critical", 0)])]
+    wo = [{"work_order_id": f"w{i}", "opened_date": f"2025-0{m}-03", "overdue_flag": flag, "status": "Open"} for i, (m, flag) in enumerate([(1, "no"), (2, "yes"), (2, "yes")])]
+    report = monthly.monthly_management_report(*_facts(spark, wo_rows=wo, fin_rows=fin, ar_rows=ar))
+    second = lambda notes: next(set(r.notes) for r in notes.collect() if str(r.month) == "2025-02-01")
+    assert {"Unpaid balance: $50, up from $30", "Critical receivables: 2, up from 0", "High-priority receivables: 0, down from 1"} <= second(narrative.ar_follow_up_notes(report))
+    assert "Overdue work orders: 2, up from 0" in second(narrative.operations_notes(report))

@@ -85,6 +85,17 @@ def test_validation_never_stops_the_run(spark, sf0001, scratch):
     assert card.count() == checks.select("area").distinct().count()
 
 
+def test_validation_results_come_from_their_own_run(spark, sf0001, data_root, scratch):
+    runs.source_validation_run(spark, f"{data_root}/odd", scratch, run_id="20990101T000000-later")
+    checks = runs.source_validation_run(spark, sf0001, scratch, run_id="20000101T000000-earlier")
+    assert checks.exceptAll(queries.validation_checks(spark, sf0001)).isEmpty()
+
+
+def test_watchlists_are_written_from_saved_reports(spark, sf0001, scratch):
+    made = {r.dataset: r.row_count for r in runs.watchlist_report_run(spark, sf0001, scratch).collect()}
+    assert made["budget_watchlist"] == queries.budget_watchlist(spark, sf0001).count() > 0 and len(made) == 10
+
+
 def test_invoice_stream_resumes_without_double_counting(spark, sf0001, scratch):
     invoices = read_table(spark, sf0001, "vendor_invoices")
     vendors = read_table(spark, sf0001, "vendor_master")
