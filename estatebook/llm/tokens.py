@@ -1,18 +1,15 @@
-"""Byte-level token ids of texts, with a word table that each executor process keeps."""
+"""Byte-level token ids of texts."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable
 
-import numpy as np
 import tiktoken
 from pyspark import Broadcast, SparkContext
 
 #: How byte-level BPE parts a text before merging; no token crosses these borders.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words that a process remembers at most; it encodes all others each time.
-MOST_WORDS = 80_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -39,51 +36,15 @@ def read_encoding(tokenizer_file: str) -> tiktoken.Encoding:
 def encoder(context: SparkContext, tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
     """A function for executors: each text's ids as little-endian 32-bit numbers.
 
-    Words are encoded once per process.  The table of known words is the value of
-    a broadcast variable, which starts out empty and which a process keeps from
-    task to task.
+    The encoding is the value of a broadcast variable that starts out empty, so a
+    process reads the file once and keeps it from task to task.
     """
     memory: Broadcast = context.broadcast({})
 
     def encode(texts: list[str]) -> list[bytes]:
         kept = memory.value
         if not kept:
-            kept.update(encoding=read_encoding(tokenizer_file), words={})
-        encoding, words = kept["encoding"], kept["words"]
-        whole = lambda text: np.array(encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
-        special = encoding.special_tokens_set
-        # A word begins at a space or at a line break, unless there is more white space around.
-        split = [t.replace("\n", " \n").split(" ") for t in texts]
-        new = encode_words(encoding, set().union(*(parts[1:] for parts in split)).difference(words))
-        words.update(new)
-        out = []
-        for text, (first, *rest) in zip(texts, split):
-            ids = list(map(words.__getitem__, rest))
-            plain = None not in ids and not first[-1:].isspace() and not any(s in text for s in special)
-            out.append(b"".join([whole(first), *ids]) if plain else whole(text))
-        if len(words) > MOST_WORDS:
-            for word in new:
-                del words[word]
-        return out
+            kept["encoding"] = read_encoding(tokenizer_file)
+        return [kept["encoding"].encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() for text in texts]
 
     return encode
-
-
-def encode_words(encoding: tiktoken.Encoding, words: set[str]) -> dict[str, bytes | None]:
-    """The ids of words after a space, and of words with a line break before them.
-
-    Words with white space at their ends get None, as their ids depend on what is
-    around.  All others are encoded together, one to a line.
-    """
-    found: dict[str, bytes | None] = dict.fromkeys(words)
-    line_break = np.array(encoding.encode_ordinary("\n"), dtype="<u4")
-    for starts_line in (False, True):
-        chosen = [w for w in words if w.startswith("\n") == starts_line]
-        chosen = [w for w in chosen if (b := w[starts_line:]) and not (b[0].isspace() or b[-1].isspace() or "\n" in b)]
-        lines = "".join(chosen)[1:] + "\n" if starts_line else "".join([f" {w}\n" for w in chosen])
-        ids = np.array(encoding.encode_ordinary(lines), dtype="<u4")
-        ends, raw = 4 * np.flatnonzero(ids == line_break[0]), ids.tobytes()
-        starts = np.concatenate([[0], ends[:-1] + 4]) - 4 * starts_line
-        raw, shift = (line_break.tobytes() + raw, 4) if starts_line else (raw, 0)
-        found.update(zip(chosen, [raw[a + shift : b + shift] for a, b in zip(starts.tolist(), ends.tolist())]))
-    return found
