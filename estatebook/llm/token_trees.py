@@ -11,8 +11,10 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatebook.llm.tokens import MOST_WORDS, SPLIT, read_encoding
+from estatebook.llm.tokens import SPLIT, read_encoding
 
+#: Words that a process remembers at most; it counts all others each time.
+MOST_WORDS = 80_000
 #: Pre-tokens that a leaf starts with.
 LEAF = 64
 #: A pre-token's border depends on at most so many characters after it.
@@ -121,8 +123,8 @@ def edited(documents: DataFrame, edits: DataFrame, tokenizer_file: str) -> DataF
     ``doc_id``, ``step``, ``start``, ``end`` and ``replacement``: the characters
     from ``start`` to before ``end`` are replaced.  A document's edits are done
     by ``step``, each on the result of the one before; places outside the text
-    mean its end, and a null replacement is empty.  Edits without a document
-    have no effect.
+    mean its end, and a null replacement is empty.  Edits without a document or
+    with a null place have no effect.
 
     Returns one row per document: ``doc_id``, ``text``, ``token_tree``,
     ``tokens_before``, ``n_tokens`` and ``counted_chars``, the characters that
@@ -143,7 +145,7 @@ def edited(documents: DataFrame, edits: DataFrame, tokenizer_file: str) -> DataF
                 out.append((text, tree.ravel(), before, int(tree[1, 1]), counted))
             yield pd.DataFrame(out, columns=["text", "token_tree", "tokens_before", "n_tokens", "counted_chars"])
 
-    listed = edits.groupBy(F.col("doc_id").alias("edited_id")).agg(
+    listed = edits.where("start IS NOT NULL AND end IS NOT NULL").groupBy(F.col("doc_id").alias("edited_id")).agg(
         F.sort_array(F.collect_list(F.struct("step", "start", "end", "replacement"))).alias("todo")
     )
     return documents.select("doc_id", "text", "token_tree").join(
