@@ -194,7 +194,7 @@ def test_trees_stay_right_under_edits(spark):
 
 def test_edits_of_odd_documents(spark, odd_documents):
     grown = token_trees.with_trees(odd_documents, tokenizer_file())
-    edits = spark.createDataFrame([(0, 1, 5, 9, "new"), (4, 1, 0, 1, None), (77, 1, 0, 1, "lost")], "doc_id long, step int, start int, end int, replacement string")
+    edits = spark.createDataFrame([(0, 1, 5, 9, "new"), (4, 1, 0, 1, None), (77, 1, 0, 1, "lost"), (5, 1, None, 1, "x"), (5, 2, 0, None, "x")], "doc_id long, step int, start int, end int, replacement string")
     rows = {r.doc_id: r for r in token_trees.edited(grown, edits, tokenizer_file()).collect()}
     assert rows[0].text == "new" and rows[4].text == "" and rows[4].n_tokens == 0 and len(rows) == len(ODD) + 1
 
