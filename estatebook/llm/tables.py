@@ -65,13 +65,13 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def sent_if_small(names: DataFrame, most_bytes: int = 16_000_000) -> DataFrame:
-    """Mark a column of distinct texts for broadcasting if all of them together are small.
+    """Mark a column of distinct texts or ids for broadcasting if all of them together are small.
 
     Whole documents then stay where they are in a join with it.  A longer list is
     left to a shuffled join, where adaptive execution splits frequent keys.
     """
     names = settled(names)
-    size = names.agg(F.sum(F.octet_length(names.columns[0]) + 32)).first()[0]
+    size = names.agg(F.sum(F.octet_length(names[0].cast("string")) + 32)).first()[0]
     return F.broadcast(names) if (size or 0) <= most_bytes else names
 
 

@@ -86,6 +86,15 @@ def test_texts_that_share_an_id_are_told_apart(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, words(1)), (1, words(1)), (2, words(2)), (3, words(3)), (3, words(4))]
 
 
+def test_stages_keep_columns_that_they_name_themselves(spark):
+    text = " ".join(f"le chat{i} dort" for i in range(60))
+    columns = ["doc_id", "text", "lang", "source", "score", "lang_pred", "measures", "kept", "base_failed", "document"]
+    docs = spark.createDataFrame([(1, text, "fr", "a", *"abcdef"), (2, text + " x", None, "a", *"abcdef")], " string, ".join(columns).replace("doc_id string", "doc_id long") + " string")
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.good_quality):
+        docs = stage(spark, docs, "")
+    assert sorted((r.doc_id, r.text, r.lang, *tuple(r)[4:]) for r in docs.collect()) == [(1, text, "fr", *"abcdef"), (2, text + " x", "fr", *"abcdef")]
+
+
 def test_pipeline_keeps_clean_documents_once(spark, scratch):
     words = lambda seed, n=80: " ".join(f"w{chr(97 + (seed * 7 + i * i) % 26)}{chr(97 + (seed + i) % 26)}{i % 9}" for i in range(n))
     rows = [(i, words(i), "en", "a", 1) for i in range(20)] + [(50, words(3), "en", "b", 1), (51, "short", "en", "a", 1), (52, None, None, None, None), (53, "123 " * 99, None, "a", 1)]
