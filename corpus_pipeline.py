@@ -13,25 +13,35 @@ from pyspark.sql import functions as F
 
 from estatebook.llm import fingerprints, language, packing, quality_rules
 from estatebook.llm.queries import tokenizer_file
-from estatebook.llm.tables import pass_few_rows, settled, shared_folder
+from estatebook.llm.tables import pass_few_rows, sent_if_small, settled, shared_folder
+
+
+def own_names(docs: DataFrame, *read: str) -> list[str]:
+    """Names for the columns of documents that no operator uses, but for those that it is to read."""
+    return [c if c in read else f"column_{i}" for i, c in enumerate(docs.columns)]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach, and fill in missing labels.
 
-    Without any labelled document there is nothing to judge by, and all stay.
+    Null texts and texts without a letter have no language and go.  Without any labelled document there is nothing to judge by, and all stay.
     """
     pass_few_rows(spark)
     parser = language.fit(language.training_texts(docs, F.lit(True)))
     if not parser.languages:
         return docs
-    found = language.identify(docs, parser).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    names = own_names(docs, "text", "lang")
+    found = language.identify(docs.toDF(*names), parser).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*names).toDF(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are long enough, don't repeat themselves and come from an acceptable source."""
-    return quality_rules.judged(docs).where("kept").select(*docs.columns)
+    """Keep documents that are long enough, don't repeat themselves and come from an acceptable source.
+
+    Null and empty texts are too short and go.
+    """
+    names = own_names(docs, "text", "source")
+    return quality_rules.judged(docs.toDF(*names)).where("kept").select(*names).toDF(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +55,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     later = groups.where("doc_id != component_id").select("doc_id")
     shared = settled(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if shared.isEmpty():
-        return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
-    single = docs.join(later.union(shared), "doc_id", "left_anti")
+        return docs.join(sent_if_small(later), "doc_id", "left_anti").select(*docs.columns)
+    single = docs.join(sent_if_small(later.union(shared)), "doc_id", "left_anti")
     first = groups.where("doc_id = component_id").groupBy("component", "doc_id").agg(F.min("fingerprint").alias("fingerprint"))
     several = docs.join(shared, "doc_id", "left_semi").withColumn("copy_print", fingerprints.fingerprint_of(F.col("text"), 3))
     kept = several.join(first.select("doc_id", F.col("fingerprint").alias("copy_print")), ["doc_id", "copy_print"], "left_semi")
@@ -54,7 +64,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens, packed into sequences of at most 1024: one row per piece, with its ids."""
+    """The documents' tokens, packed into sequences of at most 1024: one row per piece, with its ids.
+
+    A null or empty text is one piece with only the end.
+    """
     pass_few_rows(spark)
     return packing.packed(packing.token_pieces(docs, tokenizer_file()))
 
