@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from array import array
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -16,15 +18,17 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: The factor of the substring hashes, which wrap around at 64 bits.
 BASE = np.uint64(0x9E3779B97F4A7C15)
-#: Leaves the upper 20 bits of a hash.
-SEEN_SHIFT = np.uint64(44)
+#: Few hashes share so many upper bits; each first looks there for its place among the sorted ones.
+SLOT_SHIFT = np.uint64(44)
 #: Stands for a character without a piece; it is written as its bytes.
 BYTES = -1
 NEVER = np.iinfo(np.int64).max
 #: Longer words, and those with a line break, are first cut at characters that no longer piece contains.
 LONG_WORD = 32
 #: Texts that are encoded at a time.
-BLOCK = 2500
+BLOCK = 500
+#: Words of one length that advance together.
+GROUP = 4096
 #: Words that a process remembers at most.
 MOST_WORDS = 300_000
 
@@ -34,7 +38,7 @@ class Pieces:
     """A BPE model's pieces as sorted tables.
 
     ``hashes`` are the sorted hashes of all pieces and ``ids`` the pieces in
-    that order; ``seen`` tells which upper bits they have, to skip most searches.  ``rank`` orders the pieces by score, the best first.  ``parts``
+    that order; ``first`` has the place of the first hash with given upper bits, or -1 to skip the search.  ``rank`` orders the pieces by score, the best first.  ``parts``
     has the two pieces that a piece was last merged from, or twice itself.
     ``pairs`` are the sorted keys of all pairs that make a piece, and
     ``pair_ranks`` the ranks of these pieces.  ``spelled`` has the bytes that each piece stands for.
@@ -42,7 +46,7 @@ class Pieces:
 
     texts: list[str]
     hashes: np.ndarray
-    seen: np.ndarray
+    first: np.ndarray
     ids: np.ndarray
     rank: np.ndarray
     parts: np.ndarray
@@ -82,8 +86,9 @@ def read_pieces(model_file: str) -> Pieces:
             parts[i] = last
     hashes = np.array([text_hash(t) for t in words], dtype=np.uint64)
     order = np.argsort(hashes)
-    seen = np.zeros(1 << 20, dtype=bool)
-    seen[hashes >> SEEN_SHIFT] = True
+    first = np.full(1 << 20, -1, dtype=np.int32)
+    slots, where = np.unique(hashes[order] >> SLOT_SHIFT, return_index=True)
+    first[slots] = where
     byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     spelled = [t.replace(SPACE, " ").encode() for t in texts]
     for byte, i in enumerate(byte_ids):
@@ -92,7 +97,7 @@ def read_pieces(model_file: str) -> Pieces:
     by_key = np.argsort(keys)
     joining = "".join(sorted({c for t in words if len(t) > 1 for c in t}))
     return Pieces(
-        texts, hashes[order], seen, np.array(list(words.values()))[order], rank, parts, keys[by_key],
+        texts, hashes[order], first, np.array(list(words.values()))[order], rank, parts, keys[by_key],
         rank[np.array(list(pairs.values()))][by_key], byte_ids, spelled,
         frozenset(len(texts[i]) for i in plain if set(texts[i]) == {SPACE}),
         re.compile(f"[{re.escape(joining)}]+|[^{re.escape(joining)}]"), max(map(len, words)),
@@ -156,9 +161,12 @@ def encode_equal(model: Pieces, words: list[str]) -> list[list[int]]:
     for end in range(1, size + 1):
         lengths = np.arange(1, min(end, model.longest) + 1)
         sought = prefix[:, end, None] - prefix[:, end - lengths] * np.array([power[k] for k in lengths])
-        row, k = np.nonzero(model.seen[sought >> SEEN_SHIFT])
-        at = np.minimum(np.searchsorted(model.hashes, sought[row, k]), len(model.hashes) - 1)
-        hit = model.hashes[at] == sought[row, k]
+        place = model.first[sought >> SLOT_SHIFT]
+        row, k = np.nonzero(place >= 0)
+        sought, at = sought[row, k], place[row, k]
+        crowded = np.flatnonzero(model.hashes[at] < sought)
+        at[crowded] = np.minimum(np.searchsorted(model.hashes, sought[crowded]), len(model.hashes) - 1)
+        hit = model.hashes[at] == sought
         row, k, found = row[hit], k[hit], model.ids[at[hit]]
         start = end - lengths[k]
         fits = (start == 0) | stays_apart(model, last[row, start], found)
@@ -178,16 +186,16 @@ def encode_equal(model: Pieces, words: list[str]) -> list[list[int]]:
 
 def encode_words(model: Pieces, words: list[str]) -> dict[str, list[int]]:
     """The pieces of distinct words, each with a leading space sign."""
-    cuts = {w: model.cut.findall(w) if len(w) > LONG_WORD or "\n" in w else [w] for w in words}
+    cuts = {w: model.cut.findall(w) for w in words if len(w) > LONG_WORD or "\n" in w}
     by_length: dict[int, list[str]] = {}
-    for part in {p for parts in cuts.values() for p in parts}:
+    for part in {w for w in words if w not in cuts}.union(*cuts.values()):
         by_length.setdefault(len(part), []).append(part)
     known = {}
     for parts in by_length.values():
-        for at in range(0, len(parts), 4096):
-            group = parts[at : at + 4096]
+        for at in range(0, len(parts), GROUP):
+            group = parts[at : at + GROUP]
             known.update(zip(group, encode_equal(model, group)))
-    return {w: [i for p in parts for i in known[p]] for w, parts in cuts.items()}
+    return known | {w: [i for p in parts for i in known[p]] for w, parts in cuts.items()}
 
 
 def space_run(model: Pieces, length: int) -> list[int]:
@@ -200,13 +208,14 @@ def space_run(model: Pieces, length: int) -> list[int]:
     return [model.texts.index(SPACE * s) for s in sizes]
 
 
-def encode(model: Pieces, texts: list[str], known: dict[str, list[int]]) -> list[list[int]]:
-    """The ids of whole texts; ``known`` keeps the words for the next call."""
+def encode(model: Pieces, texts: list[str], known: dict[str, array]) -> list[list[int]]:
+    """The ids of whole texts; ``known`` keeps words for the next call; once it fills up, only those that several texts have."""
     split = [t.replace(SPACE, " ").split(" ") if t else [] for t in texts]
-    new = {w for words in split for w in words}.difference(known)
+    spread = Counter(w for words in split for w in set(words))
+    new = spread.keys() - known.keys()
     found = encode_words(model, [SPACE + w for w in new])
-    known.update((w, found[SPACE + w]) for w in new)
-    one_space = known.get("") or encode_words(model, [SPACE])[SPACE]
+    known.update((w, array("i", found[SPACE + w])) for w in new)
+    one_space = array("i", encode_words(model, [SPACE])[SPACE])
     out = []
     for words in split:
         ids: list[int] = []
@@ -219,12 +228,15 @@ def encode(model: Pieces, texts: list[str], known: dict[str, list[int]]) -> list
                 free = known[word][:1] == one_space
                 spaces += free
                 if word or i == len(words) - 1:
-                    ids += space_run(model, spaces) + known[word][free:]
+                    ids += space_run(model, spaces)
+                    ids += known[word][free:]
                     spaces = 0
         out.append(ids)
-    if len(known) > MOST_WORDS:
+    if len(known) > MOST_WORDS // 2:
+        full = len(known) > MOST_WORDS
         for word in new:
-            del known[word]
+            if full or spread[word] == 1:
+                del known[word]
     return out
 
 
@@ -248,8 +260,8 @@ def piece_ids(documents: DataFrame, model_file: str, text: str = "text") -> Data
             kept.update(model=read_pieces(model_file), words={})
         for batch in batches:
             texts = batch.fillna("").tolist()
-            ids = [i for at in range(0, len(texts), BLOCK) for i in encode(kept["model"], texts[at : at + BLOCK], kept["words"])]
-            out = [(None, None) if missing else (i, decode(kept["model"], i)) for i, missing in zip(ids, batch.isna())]
+            ids = (i for at in range(0, len(texts), BLOCK) for i in encode(kept["model"], texts[at : at + BLOCK], kept["words"]))
+            out = [(None, None) if missing else (np.array(i, dtype=np.int32), decode(kept["model"], i)) for i, missing in zip(ids, batch.isna())]
             yield pd.DataFrame(out, columns=["ids", "restored"])
 
     return documents.withColumn("ids", convert(F.col(text))).withColumns(
