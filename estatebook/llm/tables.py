@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors and the driver share.
 
-    The session's ``spark.checkpoint.dir`` decides.  Only a session without one,
-    such as a local trial run, gets a new temporary folder.
+    The session's ``spark.checkpoint.dir`` decides.  Without one, a local session
+    gets a new temporary folder, and a cluster an error.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = tempfile.mkdtemp(prefix="run-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
