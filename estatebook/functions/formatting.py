@@ -55,6 +55,16 @@ def dollars_short(c: Column | str) -> Column:
     return F.when(F.abs(v) >= 1_000_000, dollars_millions(v)).when(F.abs(v) >= 1_000, thousands).otherwise(dollars(v))
 
 
+def signed_dollars_short(c: Column | str) -> Column:
+    """An amount by its size, with every minus kept after the dollar sign: ``$-4.0M``, ``$-12K``, ``$-950``, ``$-0``."""
+    v = _col(c).cast("decimal(24,6)")
+    size = F.abs(v)
+    text = F.when(size >= 1_000_000, F.concat(F.format_number(size * F.lit("0.000001").cast("decimal(7,6)"), 1), F.lit("M"))).when(
+        size >= 1_000, F.concat(F.format_number(size * F.lit("0.001").cast("decimal(4,3)"), 0), F.lit("K"))
+    ).otherwise(F.format_number(size, 0))
+    return F.concat(F.lit("$"), F.when(v < 0, F.lit("-")).otherwise(F.lit("")), text)
+
+
 def percent(c: Column | str) -> Column:
     """A ratio as a percentage to one place: ``0.93`` gives ``93.0%``."""
     v = _col(c).cast("decimal(38,6)")

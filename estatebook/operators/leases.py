@@ -9,7 +9,7 @@ long the lease runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatebook.functions import half_up_mean, half_up_ratio, iso_date
@@ -132,3 +132,40 @@ def lease_expiry_watchlist(
             "latest_outstanding_balance",
         )
     )
+
+
+def overbooked_unit_periods(tenants: DataFrame, properties: DataFrame) -> DataFrame:
+    """Periods in which a property's leases take more units than it has, each as long as possible.
+
+    A lease takes its ``unit_count`` (1 if null) from its first to its last day,
+    whatever its status.  ``peak_units`` is the most taken on one day,
+    ``excess_unit_days`` adds up what is taken beyond ``total_units``, and
+    ``lease_count`` counts the leases in force on any day of the period.
+    Properties without a known number of units are left out.
+
+    Leases are reduced to one row per property and day on which one begins or
+    has ended, so a property's sweep is as long as its calendar and not as its list of leases.
+    """
+    units = F.coalesce("unit_count", F.lit(1)).cast("long")
+    events = F.array(
+        F.struct(F.col("start").alias("day"), units.alias("units"), F.lit(1).alias("begun"), F.lit(0).alias("ended")),
+        F.struct(F.date_add("end", 1).alias("day"), (-units).alias("units"), F.lit(0).alias("begun"), F.lit(1).alias("ended")),
+    )
+    days = _valid_leases(tenants).select("property_id", F.inline(events)).groupBy("property_id", "day").agg(
+        *(F.sum(c).alias(c) for c in ("units", "begun", "ended")))
+    sizes = properties.groupBy("property_id").agg(F.max("total_units").alias("total_units"))
+    by_day = Window.partitionBy("property_id").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    levels = days.select(
+        "property_id", "day", F.lead("day").over(by_day).alias("until"), *(F.sum(c).over(so_far).alias(c) for c in ("units", "begun", "ended"))
+    ).join(sizes, "property_id").withColumn("over", F.coalesce(F.col("units") > F.col("total_units"), F.lit(False)))
+    # Stretches of one period follow the same number of stretches without overbooking.
+    periods = levels.withColumn("period", F.count_if(~F.col("over")).over(so_far)).where("over")
+    return periods.groupBy("property_id", "period").agg(
+        F.min("day").alias("period_start"),
+        F.date_sub(F.max("until"), 1).alias("period_end"),
+        F.max("total_units").cast("int").alias("total_units"),
+        F.max("units").alias("peak_units"),
+        F.sum((F.col("units") - F.col("total_units")) * F.date_diff("until", "day")).cast("long").alias("excess_unit_days"),
+        (F.max("begun") - F.min("ended")).alias("lease_count"),
+    ).drop("period")

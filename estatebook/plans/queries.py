@@ -27,6 +27,7 @@ from estatebook.operators import (
     quality,
     receivables,
     spend,
+    variances,
     watchlists,
     work_orders,
     workload,
@@ -511,3 +512,18 @@ def arrears_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def arrears_forecast_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How good the arrears forecast was for the latest month, beside the plain share of months in arrears."""
     return arrears.forecast_quality(arrears.arrears_forecast(*_t(spark, folder, "accounts_receivable")))
+
+
+def variance_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the few boroughs, asset types, managers or properties behind most of the variance against budget."""
+    return variances.variance_drivers(*_t(spark, folder, "monthly_financials", "property_base"))
+
+
+def unusual_property_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a property's income or expenses break from its own level and the season."""
+    return variances.unusual_property_months(read_table(spark, folder, "monthly_financials"))
+
+
+def overbooked_unit_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a property's leases cover more units than it has."""
+    return leases.overbooked_unit_periods(*_t(spark, folder, "tenants", "property_base"))
