@@ -316,18 +316,27 @@ def monthly_management_report(
     The months are those of the financial rows; the other facts are left-joined
     to them, and only the five leasing measures default to 0.
     """
-    keys = [*_group_cols(groups), "month"]
-    spine = monthly_financial_metrics(financials, groups)
-    parts: Sequence[DataFrame] = (
+    parts = (
+        monthly_financial_metrics(financials, groups),
         monthly_ar_metrics(receivables, groups),
         monthly_invoice_metrics(invoices, groups),
         monthly_work_order_metrics(work_orders, groups),
         monthly_compliance_metrics(reviews, groups),
         monthly_leasing_metrics(pipeline, groups),
     )
+    return report_of_measures(*parts, group_columns=_group_cols(groups), thresholds=thresholds)
+
+
+def report_of_measures(
+    spine: DataFrame,
+    *parts: DataFrame,
+    group_columns: Sequence[str] = (),
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """The monthly management report from its six tables of monthly measures, the financial one first."""
     report = spine
     for part in parts:
-        report = report.join(part, keys, "left")
+        report = report.join(part, [*group_columns, "month"], "left")
     zero_fill = {
         "leasing_opportunity_count": F.lit(0).cast("long"),
         "expected_monthly_rent": F.lit(0).cast("decimal(18,2)"),
@@ -337,7 +346,7 @@ def monthly_management_report(
     }
     report = report.withColumns({k: F.coalesce(F.col(k), v) for k, v in zero_fill.items()})
     report = report.withColumn("primary_management_focus", management_focus(thresholds))
-    return report.select(*_group_cols(groups), *REPORT_COLUMNS)
+    return report.select(*group_columns, *REPORT_COLUMNS)
 
 
 def manager_groups(properties: DataFrame, managers: DataFrame) -> DataFrame:
