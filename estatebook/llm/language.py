@@ -19,7 +19,7 @@ PAD, BREAK, OTHER = 0, 1, 2
 #: Characters of a text that are parsed side by side; a phrase ends where a piece does.
 PIECE = 256
 #: Characters of the texts that are parsed at a time.
-BLOCK = 1_000_000
+BLOCK = 250_000
 #: Characters that are learned from in each language.
 SAMPLE = 20_000
 
@@ -151,6 +151,11 @@ def _symbols(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def phrases(parser: Parser, texts: list[str]) -> np.ndarray:
     """Phrases of every text in every language, for about as many characters as a processor's cache holds."""
+    return _parsed(parser, texts)[0]
+
+
+def _parsed(parser: Parser, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases of every text in every language, and the symbols that each text has."""
     texts = [t.replace("\x00", " ") for t in texts]
     row, lengths = _symbols(texts, parser.symbols)
     pieces = -(-lengths // PIECE)
@@ -167,11 +172,11 @@ def phrases(parser: Parser, texts: list[str]) -> np.ndarray:
         np.add(ended, ends, out=ended)
         np.right_shift(step, 1, out=state)
     owner = np.repeat(np.arange(len(texts)), pieces)
-    return np.array([np.bincount(owner, weights=row, minlength=len(texts)) for row in ended])
+    return np.array([np.bincount(owner, weights=row, minlength=len(texts)) for row in ended]), lengths
 
 
 def identify(documents: DataFrame, parser: Parser, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every document; they replace columns of these names.
+    """Add ``lang_pred``, ``score``, ``n_symbols`` and ``phrase_length`` to every document; they replace columns of these names.
 
     A text is parsed from left to right into the longest phrases that a
     language's sample contains; the language whose phrases cost the least wins,
@@ -179,25 +184,33 @@ def identify(documents: DataFrame, parser: Parser, text: str = "text") -> DataFr
     with the fewest phrases.  ``score`` is the share of the cost that the winner
     saves against the runner-up (0: a tie; 1: there is only one language).  A null text, one without a letter, and any text when
     there is no labelled language get ``und`` and the score 0.
+
+    ``n_symbols`` counts letters and the breaks between words, and
+    ``phrase_length`` is how many of them a phrase of the winner has on average
+    (null for ``und``).  Text in a language that was never learned has short phrases.
     """
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, n_symbols long, phrase_length double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = np.array([*parser.languages, UNKNOWN], dtype=object)
         for batch in batches:
             texts = batch.fillna("").tolist()
             best, score = np.full(len(texts), len(parser.languages)), np.zeros(len(texts))
+            symbols, length = np.zeros(len(texts), dtype=np.int64), np.full(len(texts), None, dtype=object)
             spoken = np.array([any(map(str.isalpha, t)) for t in texts], dtype=bool)
             if parser.languages and spoken.any():
                 chosen = [t for t, s in zip(texts, spoken) if s]
                 group = np.cumsum([len(t) for t in chosen]) // BLOCK
                 cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(chosen)]
-                counts = np.hstack([phrases(parser, chosen[a:b]) for a, b in zip(cuts, cuts[1:])]) * parser.costs[:, None]
+                parsed = [_parsed(parser, chosen[a:b]) for a, b in zip(cuts, cuts[1:])]
+                found, symbols[spoken] = np.hstack([p[0] for p in parsed]), np.concatenate([p[1] for p in parsed])
+                counts = found * parser.costs[:, None]
                 best[spoken] = counts.argmin(axis=0)
                 ranked = np.sort(counts, axis=0)
                 score[spoken] = 1 - ranked[0] / ranked[1] if len(ranked) > 1 else 1.0
-            yield pd.DataFrame({"lang_pred": names[best], "score": score})
+                length[spoken] = symbols[spoken] / found[best[spoken], np.arange(len(chosen))]
+            yield pd.DataFrame({"lang_pred": names[best], "score": score, "n_symbols": symbols, "phrase_length": length.astype(float)})
 
     found = predict(F.col(text))
     return documents.withColumn("lang_pred", found).withColumns(
-        {"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang_pred")}
+        {c: F.col(f"lang_pred.{c}") for c in ("score", "n_symbols", "phrase_length", "lang_pred")}
     )

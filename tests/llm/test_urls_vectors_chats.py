@@ -95,6 +95,15 @@ def test_stages_keep_columns_that_they_name_themselves(spark):
     assert sorted((r.doc_id, r.text, r.lang, *tuple(r)[4:]) for r in docs.collect()) == [(1, text, "fr", *"abcdef"), (2, text + " x", "fr", *"abcdef")]
 
 
+def test_languages_without_labels_are_rejected(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").where("lang IS NOT NULL AND length(text) > 400")
+    # The German texts lose their labels and are in no learned language then.
+    rows = documents.selectExpr("doc_id", "text", "nullif(lang, 'de') AS lang", "source", "lang AS truth")
+    kept = {r.truth: r["count"] for r in corpus_pipeline.known_language(spark, rows, "").groupBy("truth").count().collect()}
+    given = {r.truth: r["count"] for r in rows.groupBy("truth").count().collect()}
+    assert kept.pop("de", 0) <= 0.02 * given.pop("de") and kept == given
+
+
 def test_pipeline_keeps_clean_documents_once(spark, scratch):
     words = lambda seed, n=80: " ".join(f"w{chr(97 + (seed * 7 + i * i) % 26)}{chr(97 + (seed + i) % 26)}{i % 9}" for i in range(n))
     rows = [(i, words(i), "en", "a", 1) for i in range(20)] + [(50, words(3), "en", "b", 1), (51, "short", "en", "a", 1), (52, None, None, None, None), (53, "123 " * 99, None, "a", 1)]
