@@ -16,6 +16,13 @@ from estatebook.llm.queries import tokenizer_file
 from estatebook.llm.tables import pass_few_rows, sent_if_small, settled, shared_folder
 
 
+#: Letters a phrase has at least, on average, in a text of a language that was learned.  Languages
+#: left out of the training reach 2 to 3.3, the others 5 to 6 and at least 3.8.
+SHORTEST_PHRASE = 3.5
+#: Texts with fewer letters say too little about that.
+FEWEST_LETTERS = 250
+
+
 def own_names(docs: DataFrame, *read: str) -> list[str]:
     """Names for the columns of documents that no operator uses, but for those that it is to read."""
     return [c if c in read else f"column_{i}" for i, c in enumerate(docs.columns)]
@@ -24,14 +31,17 @@ def own_names(docs: DataFrame, *read: str) -> list[str]:
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach, and fill in missing labels.
 
-    Null texts and texts without a letter have no language and go.  Without any labelled document there is nothing to judge by, and all stay.
+    Null texts and texts without a letter have no language and go, and so do
+    longer texts that no learned language explains.  Without any labelled
+    document there is nothing to judge by, and all stay.
     """
     pass_few_rows(spark)
     parser = language.fit(language.training_texts(docs, F.lit(True)))
     if not parser.languages:
         return docs
     names = own_names(docs, "text", "lang")
-    found = language.identify(docs.toDF(*names), parser).where(F.col("lang_pred") != language.UNKNOWN)
+    explained = (F.col("phrase_length") >= SHORTEST_PHRASE) | (F.col("n_symbols") < FEWEST_LETTERS)
+    found = language.identify(docs.toDF(*names), parser).where((F.col("lang_pred") != language.UNKNOWN) & explained)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*names).toDF(*docs.columns)
 
 
