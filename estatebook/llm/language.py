@@ -154,8 +154,8 @@ def phrases(parser: Parser, texts: list[str]) -> np.ndarray:
     return _parsed(parser, texts)[0]
 
 
-def _parsed(parser: Parser, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases of every text in every language, and the symbols that each text has."""
+def _parsed(parser: Parser, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Phrases of every text in every language, those with each piece in its best language, and each text's symbols."""
     texts = [t.replace("\x00", " ") for t in texts]
     row, lengths = _symbols(texts, parser.symbols)
     pieces = -(-lengths // PIECE)
@@ -172,7 +172,8 @@ def _parsed(parser: Parser, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         np.add(ended, ends, out=ended)
         np.right_shift(step, 1, out=state)
     owner = np.repeat(np.arange(len(texts)), pieces)
-    return np.array([np.bincount(owner, weights=row, minlength=len(texts)) for row in ended]), lengths
+    *counts, least = (np.bincount(owner, weights=row, minlength=len(texts)) for row in (*ended, ended.min(axis=0)))
+    return np.array(counts), least, lengths
 
 
 def identify(documents: DataFrame, parser: Parser, text: str = "text") -> DataFrame:
@@ -186,8 +187,9 @@ def identify(documents: DataFrame, parser: Parser, text: str = "text") -> DataFr
     there is no labelled language get ``und`` and the score 0.
 
     ``n_symbols`` counts letters and the breaks between words, and
-    ``phrase_length`` is how many of them a phrase of the winner has on average
-    (null for ``und``).  Text in a language that was never learned has short phrases.
+    ``phrase_length`` is how many of them a phrase has on average, with each
+    stretch of the text in the language that explains it best (null for
+    ``und``).  Text in a language that was never learned has short phrases; text that mixes learned ones has not.
     """
     @F.pandas_udf("lang_pred string, score double, n_symbols long, phrase_length double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -202,15 +204,16 @@ def identify(documents: DataFrame, parser: Parser, text: str = "text") -> DataFr
                 group = np.cumsum([len(t) for t in chosen]) // BLOCK
                 cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(chosen)]
                 parsed = [_parsed(parser, chosen[a:b]) for a, b in zip(cuts, cuts[1:])]
-                found, symbols[spoken] = np.hstack([p[0] for p in parsed]), np.concatenate([p[1] for p in parsed])
-                counts = found * parser.costs[:, None]
+                least, symbols[spoken] = (np.concatenate([p[i] for p in parsed]) for i in (1, 2))
+                counts = np.hstack([p[0] for p in parsed]) * parser.costs[:, None]
                 best[spoken] = counts.argmin(axis=0)
                 ranked = np.sort(counts, axis=0)
                 score[spoken] = 1 - ranked[0] / ranked[1] if len(ranked) > 1 else 1.0
-                length[spoken] = symbols[spoken] / found[best[spoken], np.arange(len(chosen))]
+                length[spoken] = symbols[spoken] / least
             yield pd.DataFrame({"lang_pred": names[best], "score": score, "n_symbols": symbols, "phrase_length": length.astype(float)})
 
-    found = predict(F.col(text))
+    # Spark runs a deterministic function once more for every filter on its result.
+    found = predict.asNondeterministic()(F.col(text))
     return documents.withColumn("lang_pred", found).withColumns(
         {c: F.col(f"lang_pred.{c}") for c in ("score", "n_symbols", "phrase_length", "lang_pred")}
     )

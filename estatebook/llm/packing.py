@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -101,6 +102,16 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 1024
     )
 
 
+def _small_table(spark: SparkSession, rows: list[tuple[int, ...]], *names: str) -> DataFrame:
+    """Rows of whole numbers as a table.
+
+    It is made from an Arrow table: for plain rows every executor would start
+    another set of Python processes, which then stay beside those of the functions.
+    """
+    columns = zip(*rows) if rows else [()] * len(names)
+    return spark.createDataFrame(pa.table({name: pa.array(c, pa.int64()) for name, c in zip(names, columns)}))
+
+
 def packed(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Give every piece a place in a sequence: ``sequence_id`` and ``offset``.
 
@@ -112,11 +123,9 @@ def packed(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     spark = pieces.sparkSession
     rows = stored(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
     counts = {r.length: r.n for r in rows.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    slots = spark.createDataFrame(
-        [(s.length, s.first_rank, s.end_rank, s.copies, s.first_sequence, s.offset) for s in pack_histogram(counts, capacity)],
-        "slot_length long, first_rank long, end_rank long, copies long, first_sequence long, first_offset long",
-    )
-    groups = spark.createDataFrame([(k, n // RANK_GROUP + 1) for k, n in counts.items()], "length long, groups long")
+    slots = _small_table(spark, [(s.length, s.first_rank, s.end_rank, s.copies, s.first_sequence, s.offset) for s in pack_histogram(counts, capacity)],
+                         "slot_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
+    groups = _small_table(spark, [(k, n // RANK_GROUP + 1) for k, n in counts.items()], "length", "groups")
     # Both tables have a bounded number of rows, whatever the number of pieces.
     grouped = rows.join(F.broadcast(groups), "length").withColumn("group", F.pmod(F.xxhash64("piece_id"), "groups"))
     before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)

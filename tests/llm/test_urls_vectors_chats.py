@@ -102,6 +102,10 @@ def test_languages_without_labels_are_rejected(spark, sf001):
     kept = {r.truth: r["count"] for r in corpus_pipeline.known_language(spark, rows, "").groupBy("truth").count().collect()}
     given = {r.truth: r["count"] for r in rows.groupBy("truth").count().collect()}
     assert kept.pop("de", 0) <= 0.02 * given.pop("de") and kept == given
+    # A text in two languages stays if both are learned.
+    halves = [documents.where(f"lang = '{lang}'").orderBy("doc_id").first().text[:400] for lang in ("en", "fr")]
+    mixed = spark.createDataFrame([(-1, "\n".join(halves), None, "a", "mixed")], rows.schema)
+    assert corpus_pipeline.known_language(spark, rows.union(mixed), "").where("doc_id = -1").count() == 1
 
 
 def test_pipeline_keeps_clean_documents_once(spark, scratch):
