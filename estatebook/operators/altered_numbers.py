@@ -43,15 +43,17 @@ def disguised_duplicate_invoices(invoices: DataFrame) -> DataFrame:
     one amount are never all compared with each other.
     """
     group = ["vendor_id", "invoice_amount"]
-    numbers = invoices.groupBy(*group, "invoice_number").agg(
-        F.count_distinct("invoice_id").alias("invoices"),
-        F.count_distinct(F.when(F.col("paid_date").isNotNull(), F.col("invoice_id"))).alias("paid"),
-    ).withColumn("core", number_core()).where(F.length("core") >= SHORTEST_CORE)
-    several = numbers.groupBy(*group).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    keyed = numbers.join(several, group, "left_semi").withColumn("key", F.explode(shortened(F.col("core"))))
-    side = lambda s: keyed.select(*group, "key", *(F.col(c).alias(f"{c}_{s}") for c in ("invoice_number", "core", "invoices", "paid")))
+    # The rows of a number are brought together once; both counts then need no further exchange.
+    rows = invoices.select(*group, "invoice_number", "invoice_id", F.col("paid_date").isNotNull().alias("paid")).where(
+        (F.length(number_core()) >= SHORTEST_CORE) & F.col("vendor_id").isNotNull() & F.col("invoice_amount").isNotNull())
+    numbers = rows.repartition(*group, "invoice_number").groupBy(*group, "invoice_number", "invoice_id").agg(F.max("paid").alias("paid")).groupBy(
+        *group, "invoice_number").agg(F.count("invoice_id").alias("invoices"), F.count_if(F.col("paid") & F.col("invoice_id").isNotNull()).alias("paid"))
+    several = rows.groupBy(*group).agg(F.min("invoice_number").alias("least"), F.max("invoice_number").alias("most")).where("least < most").select(*group)
+    # Shortened forms meet by their hashes; should two forms share one, the comparison that follows tells them apart.
+    keyed = numbers.join(several, group, "left_semi").withColumn("key", F.explode(F.transform(shortened(number_core()), lambda form: F.xxhash64(form))))
+    side = lambda s: keyed.select(*group, "key", *(F.col(c).alias(f"{c}_{s}") for c in ("invoice_number", "invoices", "paid")))
     pairs = side("a").join(side("b"), [*group, "key"]).where("invoice_number_a < invoice_number_b").drop("key").distinct()
-    return pairs.where(one_slip_apart(F.col("core_a"), F.col("core_b"))).select(
+    return pairs.where(one_slip_apart(number_core("invoice_number_a"), number_core("invoice_number_b"))).select(
         *group, F.col("invoice_number_a").alias("first_number"), F.col("invoice_number_b").alias("second_number"),
         (F.col("invoices_a") + F.col("invoices_b")).alias("invoice_count"), (F.col("paid_a") + F.col("paid_b")).alias("paid_count"),
     )

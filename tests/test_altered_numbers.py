@@ -32,3 +32,9 @@ def test_pairs_equal_all_comparisons(spark):
     wanted = sorted((*group, a, b, len(of[a] + of[b]), sum(p is not None for p in of[a] + of[b]))
                     for group, of in groups.items() for a, b in combinations(sorted(of), 2) if alike(a, b))
     assert sorted((r[0], int(r[1]), *r[2:]) for r in found) == wanted and len(wanted) > 200
+
+
+def test_invoices_are_not_multiplied_to_count_them(spark):
+    rows = [{"invoice_id": f"I{i}", "vendor_id": "V", "invoice_number": n, "invoice_amount": 10} for i, n in enumerate(["INV-102", "INV-120"])]
+    pairs = disguised_duplicate_invoices(table(spark, "vendor_invoices", rows))
+    assert pairs.count() == 1 and "Expand" not in pairs._jdf.queryExecution().optimizedPlan().toString()
