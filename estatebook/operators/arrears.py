@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,14 +46,16 @@ def estimated(states: DataFrame, target: Column) -> DataFrame:
     months in arrears is the estimate.
     """
     odds = F.log(arrears_share() / (1 - arrears_share()))
-    inputs = VectorAssembler(inputCols=["odds", "surer", "last", "before"], outputCol="features")
-    prepared = lambda df: inputs.transform(df.withColumns({"odds": odds, "surer": odds * F.log(F.col("months"))}))
+    inputs = {"odds": odds, "surer": odds * F.log(F.col("months")), "last": F.col("last"), "before": F.col("before")}
     past = states.where((F.col("target_month") < target) & F.col("outcome").isNotNull()).groupBy(*STATE, "outcome").agg(F.count("*").cast("double").alias("weight"))
     now = states.where(F.col("target_month") == target)
     if past.isEmpty():
         return now.withColumn("balance_probability", arrears_share())
-    model = LogisticRegression(labelCol="outcome", weightCol="weight", regParam=1e-4).fit(prepared(past))
-    return model.transform(prepared(now)).withColumn("balance_probability", vector_to_array("probability")[1])
+    features = VectorAssembler(inputCols=[*inputs], outputCol="features").transform(past.withColumns(inputs))
+    model = LogisticRegression(labelCol="outcome", weightCol="weight", regParam=1e-4).fit(features)
+    # Tenants are scored by the fitted weights in plain columns, so no task has to be sent the model object.
+    score = sum((F.lit(float(w)) * c for w, c in zip(model.coefficients, inputs.values())), F.lit(model.intercept))
+    return now.withColumn("balance_probability", 1 / (1 + F.exp(-score)))
 
 
 def arrears_forecast(receivables: DataFrame) -> DataFrame:

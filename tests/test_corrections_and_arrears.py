@@ -57,6 +57,11 @@ def test_the_forecast_is_as_good_as_the_share_of_months_and_calibrated(spark, da
         assert row.ranking >= row.ranking_by_share - 0.05 and abs(row.mean_probability - row.share_with_balance) < 0.1
 
 
+def test_tenants_are_scored_without_functions_that_tasks_must_be_sent(spark):
+    forecast = arrears.arrears_forecast(_ledger(spark, range(1, 9)))
+    assert "UDF" not in forecast._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_forecasts_without_much_history(spark):
     one = table(spark, "accounts_receivable", [{"ar_id": "a", "tenant_id": "T1", "month": "2025-03-01", "outstanding_balance": 5},
                                               {"ar_id": "b", "tenant_id": "T2", "month": "bad", "outstanding_balance": 5}])
