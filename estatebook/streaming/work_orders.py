@@ -24,13 +24,17 @@ def start_work_order_backlog_stream(
     managers: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = 1 << 30,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over Parquet work-order files arriving in ``source_dir``."""
+    """Start the stream over Parquet work-order files arriving in ``source_dir``.
+
+    Waiting files are taken together up to ``bytes_per_batch``, as each batch
+    writes the whole state and backlog again, however small its files are.
+    """
     orders = (
         spark.readStream.schema(WORK_ORDERS.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(source_dir)
     )
     partials = backlog_partials(orders)
