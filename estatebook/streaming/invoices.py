@@ -25,17 +25,19 @@ def start_invoice_exceptions_stream(
     vendors: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = 1 << 30,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over Parquet invoice files arriving in ``source_dir``.
 
     With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps running and picks up new files as they land.
+    otherwise it keeps running and picks up new files as they land.  Waiting files
+    are taken together up to ``bytes_per_batch``, as each batch writes the whole
+    state and summary again, however small its files are.
     """
     invoices = (
         spark.readStream.schema(VENDOR_INVOICES.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(source_dir)
     )
     partials = vendor_property_partials(invoices)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from estatebook.plans import queries, runs
 from estatebook.schemas import TABLE_NAMES
 from estatebook.sources.catalog import read_table
 from estatebook.streaming import invoices as invoice_stream
+from estatebook.streaming import work_orders as work_order_stream
 from estatebook.streaming.publish import read_published
 
 
@@ -111,6 +113,18 @@ def test_invoice_stream_resumes_without_double_counting(spark, sf0001, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_streams_take_waiting_files_together(spark, sf0001, scratch):
+    read = lambda name: read_table(spark, sf0001, name)
+    for name, start, lookups, dataset in (
+        ("vendor_invoices", invoice_stream.start_invoice_exceptions_stream, ["vendor_master"], invoice_stream.DATASET),
+        ("work_orders", work_order_stream.start_work_order_backlog_stream, ["property_base", "property_managers"], work_order_stream.DATASET),
+    ):
+        src, out = f"{scratch}/{name}", f"{scratch}/{name}-out"
+        read(name).repartition(6).write.parquet(src)
+        start(spark, src, *map(read, lookups), out, f"{scratch}/{name}-checkpoint").awaitTermination()
+        assert len(list(Path(out, dataset).glob("run=*"))) == 1
+
+
 def test_reports_are_written_in_report_order(spark, sf0001, scratch):
     from estatebook.sources import csv as csv_io
 
