@@ -245,6 +245,15 @@ def decode(model: Pieces, ids: list[int]) -> str:
     return b"".join(map(model.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+def piece_blocks(model: Pieces, texts: pd.Series, known: dict[str, array]) -> Iterator[pd.DataFrame]:
+    """``ids`` and ``restored`` of texts, block by block, so a process never holds those of a whole batch."""
+    for at in range(0, len(texts), BLOCK):
+        block = texts.iloc[at : at + BLOCK]
+        ids = encode(model, block.fillna("").tolist(), known)
+        out = [(None, None) if missing else (np.array(i, dtype=np.int32), decode(model, i)) for i, missing in zip(ids, block.isna())]
+        yield pd.DataFrame(out, columns=["ids", "restored"])
+
+
 def piece_ids(documents: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Add ``ids``, the SentencePiece ids of every text, and ``restored``, the text that they spell.
 
@@ -259,10 +268,7 @@ def piece_ids(documents: DataFrame, model_file: str, text: str = "text") -> Data
         if not kept:
             kept.update(model=read_pieces(model_file), words={})
         for batch in batches:
-            texts = batch.fillna("").tolist()
-            ids = (i for at in range(0, len(texts), BLOCK) for i in encode(kept["model"], texts[at : at + BLOCK], kept["words"]))
-            out = [(None, None) if missing else (np.array(i, dtype=np.int32), decode(kept["model"], i)) for i, missing in zip(ids, batch.isna())]
-            yield pd.DataFrame(out, columns=["ids", "restored"])
+            yield from piece_blocks(kept["model"], batch, kept["words"])
 
     return documents.withColumn("ids", convert(F.col(text))).withColumns(
         {"restored": F.col("ids.restored"), "ids": F.col("ids.ids")}

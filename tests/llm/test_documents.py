@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -179,6 +180,14 @@ def test_sentencepiece_ids_equal_the_library(spark, odd_documents):
         assert r.ids == (None if r.text is None else model.encode(r.text)) and r.restored == r.text
 
 
+def test_pieces_of_a_long_batch_come_in_blocks():
+    model = pieces.read_pieces(tokenizer_file("piece_bpe_32k.model"))
+    texts = pd.Series([None if i % 7 == 0 else f"text number {i}" for i in range(2 * pieces.BLOCK + 3)])
+    blocks = list(pieces.piece_blocks(model, texts, {}))
+    assert [len(b) for b in blocks] == [pieces.BLOCK, pieces.BLOCK, 3]
+    assert [t for b in blocks for t in b["restored"]] == texts.tolist()
+
+
 def test_trees_stay_right_under_edits(spark):
     encoding = tokens.read_encoding(tokenizer_file())
     count = lambda w: len(encoding.encode_ordinary(w))
