@@ -62,6 +62,11 @@ def test_tenants_are_scored_without_functions_that_tasks_must_be_sent(spark):
     assert "UDF" not in forecast._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_quality_is_measured_without_functions_that_tasks_must_be_sent(spark):
+    quality = arrears.forecast_quality(arrears.arrears_forecast(_ledger(spark, range(1, 9))))
+    assert "UDF" not in quality._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_forecasts_without_much_history(spark):
     one = table(spark, "accounts_receivable", [{"ar_id": "a", "tenant_id": "T1", "month": "2025-03-01", "outstanding_balance": 5},
                                               {"ar_id": "b", "tenant_id": "T2", "month": "bad", "outstanding_balance": 5}])
