@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from builders import prop, table
@@ -67,6 +68,13 @@ def test_quality_is_measured_without_functions_that_tasks_must_be_sent(spark):
     assert "UDF" not in quality._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_quality_is_measured_in_a_session_that_has_observed_data(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 3
+    arrears.forecast_quality(arrears.arrears_forecast(_ledger(spark, range(1, 9)))).write.format("noop").mode("overwrite").save()
+
+
 def test_forecasts_without_much_history(spark):
     one = table(spark, "accounts_receivable", [{"ar_id": "a", "tenant_id": "T1", "month": "2025-03-01", "outstanding_balance": 5},
                                               {"ar_id": "b", "tenant_id": "T2", "month": "bad", "outstanding_balance": 5}])
