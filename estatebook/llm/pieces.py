@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import re
-from array import array
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -20,37 +18,59 @@ SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Few hashes share so many upper bits; each first looks there for its place among the sorted ones.
 SLOT_SHIFT = np.uint64(44)
-#: Stands for a character without a piece; it is written as its bytes.
-BYTES = -1
 NEVER = np.iinfo(np.int64).max
 #: Longer words, and those with a line break, are first cut at characters that no longer piece contains.
 LONG_WORD = 32
 #: Texts that are encoded at a time.
 BLOCK = 500
-#: Words of one length that advance together.
-GROUP = 4096
+#: Characters of the words that advance together; words of about one length do.
+GROUP = 1 << 19
 #: Words that a process remembers at most.
 MOST_WORDS = 300_000
 
 
+@dataclass(frozen=True)
+class Places:
+    """Sorted hashes, and for given upper bits the place of the first such hash, or -1."""
+
+    hashes: np.ndarray
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> Places:
+        first = np.full(1 << (64 - int(SLOT_SHIFT)), -1, dtype=np.int32)
+        slots, where = np.unique(hashes >> SLOT_SHIFT, return_index=True)
+        first[slots] = where
+        return cls(hashes, first)
+
+    def find(self, sought: np.ndarray) -> np.ndarray:
+        """The place of each hash, or -1; most are told by their upper bits, and only the others are compared."""
+        place = self.first[sought >> SLOT_SHIFT]
+        some = np.nonzero(place >= 0)
+        wanted, at = sought[some], place[some]
+        crowded = np.flatnonzero(self.hashes[at] < wanted)
+        at[crowded] = np.minimum(np.searchsorted(self.hashes, wanted[crowded]), len(self.hashes) - 1)
+        place[some] = np.where(self.hashes[at] == wanted, at, -1)
+        return place
+
+
 @dataclass(frozen=True)
 class Pieces:
     """A BPE model's pieces as sorted tables.
 
-    ``hashes`` are the sorted hashes of all pieces and ``ids`` the pieces in
-    that order; ``first`` has the place of the first hash with given upper bits, or -1 to skip the search.  ``rank`` orders the pieces by score, the best first.  ``parts``
-    has the two pieces that a piece was last merged from, or twice itself.
-    ``pairs`` are the sorted keys of all pairs that make a piece, and
-    ``pair_ranks`` the ranks of these pieces.  ``spelled`` has the bytes that each piece stands for.
+    ``hashes`` finds a piece by its hash, and ``ids`` are the pieces in that
+    order.  ``rank`` orders the pieces by score, the best first.  ``parts`` has
+    what stands at a piece's end and at its start before its last merge: the right and the
+    left of the two pieces merged, or the piece itself.  ``pairs`` finds the pairs that make a piece, and
+    ``pair_ranks`` are the ranks of these pieces.  ``spelled`` has the bytes that each piece stands for.
     """
 
     texts: list[str]
-    hashes: np.ndarray
-    first: np.ndarray
+    hashes: Places
     ids: np.ndarray
     rank: np.ndarray
-    parts: np.ndarray
-    pairs: np.ndarray
+    parts: tuple[np.ndarray, np.ndarray]
+    pairs: Places
     pair_ranks: np.ndarray
     byte_ids: list[int]
     spelled: list[bytes]
@@ -59,6 +79,11 @@ class Pieces:
     longest: int
 
 
+def pair_key(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """One number for each pair of pieces, spread over all 64 bits; the odd factor keeps different pairs apart."""
+    return (left * size + right).astype(np.uint64) * BASE
+
+
 def text_hash(text: str) -> int:
     value = 0
     for c in text:
@@ -86,18 +111,15 @@ def read_pieces(model_file: str) -> Pieces:
             parts[i] = last
     hashes = np.array([text_hash(t) for t in words], dtype=np.uint64)
     order = np.argsort(hashes)
-    first = np.full(1 << 20, -1, dtype=np.int32)
-    slots, where = np.unique(hashes[order] >> SLOT_SHIFT, return_index=True)
-    first[slots] = where
     byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     spelled = [t.replace(SPACE, " ").encode() for t in texts]
     for byte, i in enumerate(byte_ids):
         spelled[i] = bytes([byte])
-    keys = np.array([a * size + b for a, b in pairs], dtype=np.int64)
+    keys = pair_key(*np.array(list(pairs), dtype=np.int64).T, size)
     by_key = np.argsort(keys)
     joining = "".join(sorted({c for t in words if len(t) > 1 for c in t}))
     return Pieces(
-        texts, hashes[order], first, np.array(list(words.values()))[order], rank, parts, keys[by_key],
+        texts, Places.of(hashes[order]), np.array(list(words.values()))[order], rank, (parts[:, 1].copy(), parts[:, 0].copy()), Places.of(keys[by_key]),
         rank[np.array(list(pairs.values()))][by_key], byte_ids, spelled,
         frozenset(len(texts[i]) for i in plain if set(texts[i]) == {SPACE}),
         re.compile(f"[{re.escape(joining)}]+|[^{re.escape(joining)}]"), max(map(len, words)),
@@ -124,133 +146,156 @@ def stays_apart(model: Pieces, left: np.ndarray, right: np.ndarray) -> np.ndarra
     that piece would have come first, and the border would be gone.
     """
     apart = np.ones(len(left), dtype=bool)
-    todo = np.flatnonzero((left != BYTES) & (right != BYTES))
+    todo = np.flatnonzero(left >= 0)
     a, b = left[todo], right[todo]
     limit = np.full(len(todo), NEVER)
     while len(todo):
-        key = a * len(model.rank) + b
-        at = np.minimum(np.searchsorted(model.pairs, key), len(model.pairs) - 1)
-        joined = (model.pairs[at] == key) & (model.pair_ranks[at] < limit)
+        at = model.pairs.find(pair_key(a, b, len(model.rank)))
+        joined = at >= 0
+        joined[joined] = model.pair_ranks[at[joined]] < limit[joined]
         apart[todo[joined]] = False
-        inner_a, inner_b = model.parts[a, 1], model.parts[b, 0]
+        inner_a, inner_b = model.parts[0][a], model.parts[1][b]
+        rank_a, rank_b = model.rank[a], model.rank[b]
         whole_a, whole_b = inner_a == a, inner_b == b
-        undo_a = ~whole_a & (whole_b | (model.rank[a] > model.rank[b]))
+        undo_a = ~whole_a & (whole_b | (rank_a > rank_b))
         # Of two equal merges the left one comes first.
-        limit = np.where(undo_a, model.rank[a], model.rank[b] + 1)
-        go = ~joined & ~(whole_a & whole_b)
+        limit = np.where(undo_a, rank_a, rank_b + 1)
+        go = np.flatnonzero(~(joined | (whole_a & whole_b)))
         a, b = np.where(undo_a, inner_a, a)[go], np.where(undo_a, b, inner_b)[go]
         todo, limit = todo[go], limit[go]
     return apart
 
 
-def encode_equal(model: Pieces, words: list[str]) -> list[list[int]]:
-    """The pieces of words of one length, found from left to right in all words at once.
+def encode_sorted(model: Pieces, words: list[str]) -> list[bytes]:
+    """The pieces of sorted words, found from left to right in all words at once.
 
-    For every end, each piece that ends there is a candidate if it stays apart
-    from the last piece before it.  Merging has one result, so the best
-    candidate is the only one, and it is stored as the way back.
+    For every end, each piece that ends there is a candidate, the longest first,
+    if it stays apart from the last piece before it.  Merging has one result, so
+    the first that does is the only one, and it is stored as the way back.  What is found
+    for a beginning holds for all words that begin so; these are neighbours.
     """
-    size = len(words[0])
-    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).reshape(-1, size).astype(np.uint64)
-    prefix = np.zeros((len(words), size + 1), dtype=np.uint64)
-    for i in range(size):
-        prefix[:, i + 1] = prefix[:, i] * BASE + codes[:, i]
-    last = np.full((len(words), size + 1), BYTES, dtype=np.int64)
-    back = np.ones((len(words), size + 1), dtype=np.int64)
-    power = [np.uint64(pow(int(BASE), k, 2**64)) for k in range(model.longest + 1)]
-    for end in range(1, size + 1):
-        lengths = np.arange(1, min(end, model.longest) + 1)
-        sought = prefix[:, end, None] - prefix[:, end - lengths] * np.array([power[k] for k in lengths])
-        place = model.first[sought >> SLOT_SHIFT]
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    longest = int(sizes.max())
+    codes = np.zeros((longest, len(words)), dtype=np.uint32)
+    inside = np.arange(longest) < sizes[:, None]
+    codes.T[inside] = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    prefix = np.zeros((longest + 1, len(words)), dtype=np.uint64)
+    last = np.full((longest + 1, len(words)), -1, dtype=np.int64)
+    back = np.ones((longest + 1, len(words)), dtype=np.int64)
+    power = np.array([pow(int(BASE), k, 2**64) for k in range(model.longest + 1)], dtype=np.uint64)
+    differs = np.arange(len(words)) == 0
+    for end in range(1, longest + 1):
+        prefix[end] = prefix[end - 1] * BASE + codes[end - 1]
+        differs[1:] |= (codes[end - 1, 1:] != codes[end - 1, :-1]) | (sizes[:-1] < end)
+        own = np.flatnonzero(differs & (sizes >= end))
+        lengths = np.arange(min(end, model.longest), 0, -1)
+        place = model.hashes.find(prefix[end, own, None] - prefix[end - lengths][:, own].T * power[lengths])
         row, k = np.nonzero(place >= 0)
-        sought, at = sought[row, k], place[row, k]
-        crowded = np.flatnonzero(model.hashes[at] < sought)
-        at[crowded] = np.minimum(np.searchsorted(model.hashes, sought[crowded]), len(model.hashes) - 1)
-        hit = model.hashes[at] == sought
-        row, k, found = row[hit], k[hit], model.ids[at[hit]]
-        start = end - lengths[k]
-        fits = (start == 0) | stays_apart(model, last[row, start], found)
-        best = np.zeros(len(words), dtype=np.int64)
-        np.maximum.at(best, row[fits], lengths[k[fits]] * len(model.rank) + found[fits])
-        has = best > 0
-        last[has, end], back[has, end] = best[has] % len(model.rank), best[has] // len(model.rank)
-    out = []
-    for word, ids, steps in zip(words, last.tolist(), back.tolist()):
-        end, found = size, []
-        while end:
-            found.extend(reversed([model.byte_ids[x] for x in word[end - 1].encode("utf-8", "replace")]) if ids[end] == BYTES else [ids[end]])
-            end -= steps[end]
-        out.append(found[::-1])
+        found, length = model.ids[place[row, k]], lengths[k]
+        before = last[end - length, own[row]]
+        # A character without a piece is kept as a negative number.
+        last[end, own] = -1 - codes[end - 1, own].astype(np.int64)
+        at = np.flatnonzero(np.diff(row, prepend=-1))
+        while len(at):
+            fits = (length[at] == end) | stays_apart(model, before[at], found[at])
+            done, at = at[fits], at[~fits] + 1
+            last[end, own[row[done]]], back[end, own[row[done]]] = found[done], length[done]
+            at = at[at < len(row)]
+            at = at[row[at] == row[at - 1]]
+        same = own[np.maximum(np.cumsum(differs & (sizes >= end)) - 1, 0)]
+        last[end], back[end] = last[end, same], back[end, same]
+    return spelled_out(model, last, back, sizes)
+
+
+def spelled_out(model: Pieces, last: np.ndarray, back: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """Follow every word's way back from its end; its ids are packed as 32-bit numbers."""
+    ids = np.zeros((len(sizes), len(last) - 1), dtype=np.int32)
+    count, end, todo = np.zeros(len(sizes), dtype=np.int64), sizes.copy(), np.arange(len(sizes))
+    while len(todo):
+        count[todo] += 1
+        ids[todo, -count[todo]] = last[end[todo], todo]
+        end[todo] -= back[end[todo], todo]
+        todo = todo[end[todo] > 0]
+    used = np.arange(ids.shape[1]) >= ids.shape[1] - count[:, None]
+    packed, stops = ids[used].tobytes(), (4 * np.cumsum(count)).tolist()
+    out = [packed[start:stop] for start, stop in zip([0, *stops], stops)]
+    for i in np.flatnonzero((ids < 0).any(axis=1)).tolist():
+        parts = [[x] if x >= 0 else [model.byte_ids[b] for b in chr(-1 - x).encode("utf-8", "replace")] for x in ids[i, used[i]].tolist()]
+        out[i] = np.array([x for part in parts for x in part], dtype=np.int32).tobytes()
     return out
 
 
-def encode_words(model: Pieces, words: list[str]) -> dict[str, list[int]]:
-    """The pieces of distinct words, each with a leading space sign."""
+def encode_words(model: Pieces, words: Iterable[str]) -> dict[str, bytes]:
+    """The packed pieces of distinct words, each with a leading space sign."""
     cuts = {w: model.cut.findall(w) for w in words if len(w) > LONG_WORD or "\n" in w}
-    by_length: dict[int, list[str]] = {}
-    for part in {w for w in words if w not in cuts}.union(*cuts.values()):
-        by_length.setdefault(len(part), []).append(part)
+    by_size: dict[int, list[str]] = {}
+    for part in sorted({w for w in words if w not in cuts}.union(*cuts.values())):
+        by_size.setdefault(max(len(part) - 1, LONG_WORD - 1).bit_length(), []).append(part)
     known = {}
-    for parts in by_length.values():
-        for at in range(0, len(parts), GROUP):
-            group = parts[at : at + GROUP]
-            known.update(zip(group, encode_equal(model, group)))
-    return known | {w: [i for p in parts for i in known[p]] for w, parts in cuts.items()}
+    for bits, parts in by_size.items():
+        step = max(GROUP >> bits, 1)
+        for at in range(0, len(parts), step):
+            group = parts[at : at + step]
+            known.update(zip(group, encode_sorted(model, group)))
+    known.update({w: b"".join([known[p] for p in parts]) for w, parts in cuts.items()})
+    return known
 
 
-def space_run(model: Pieces, length: int) -> list[int]:
-    """The pieces of several spaces in a row, the longest from the left."""
+def space_run(model: Pieces, length: int) -> bytes:
+    """The packed pieces of several spaces in a row, the longest from the left."""
     sizes = []
     while length:
         size = max(r for r in model.runs if r <= length)
         sizes.append(size)
         length -= size
-    return [model.texts.index(SPACE * s) for s in sizes]
+    return np.array([model.texts.index(SPACE * s) for s in sizes], dtype=np.int32).tobytes()
 
 
-def encode(model: Pieces, texts: list[str], known: dict[str, array]) -> list[list[int]]:
+def encode(model: Pieces, texts: list[str], known: dict[str, bytes]) -> list[np.ndarray]:
     """The ids of whole texts; ``known`` keeps words for the next call; once it fills up, only those that several texts have."""
     split = [t.replace(SPACE, " ").split(" ") if t else [] for t in texts]
-    spread = Counter(w for words in split for w in set(words))
-    new = spread.keys() - known.keys()
-    found = encode_words(model, [SPACE + w for w in new])
-    known.update((w, array("i", found[SPACE + w])) for w in new)
-    one_space = array("i", encode_words(model, [SPACE])[SPACE])
+    seen: set[str] = set()
+    shared: set[str] = set()
+    for words in split:
+        shared.update(seen.intersection(words))
+        seen.update(words)
+    new = list(seen.difference(known))
+    signed = [SPACE + w for w in new]
+    known.update(zip(new, map(encode_words(model, signed).__getitem__, signed)))
+    one_space = encode_words(model, [SPACE])[SPACE]
     out = []
     for words in split:
-        ids: list[int] = []
         if "" not in words:
-            for word in words:
-                ids += known[word]
+            ids = b"".join(map(known.__getitem__, words))
         else:
-            spaces = 0
+            parts, spaces = [], 0
             for i, word in enumerate(words):
-                free = known[word][:1] == one_space
+                free = known[word].startswith(one_space)
                 spaces += free
                 if word or i == len(words) - 1:
-                    ids += space_run(model, spaces)
-                    ids += known[word][free:]
+                    parts += space_run(model, spaces), known[word][free * len(one_space) :]
                     spaces = 0
-        out.append(ids)
+            ids = b"".join(parts)
+        out.append(np.frombuffer(ids, dtype=np.int32))
     if len(known) > MOST_WORDS // 2:
         full = len(known) > MOST_WORDS
         for word in new:
-            if full or spread[word] == 1:
+            if full or word not in shared:
                 del known[word]
     return out
 
 
-def decode(model: Pieces, ids: list[int]) -> str:
+def decode(model: Pieces, ids: np.ndarray) -> str:
     """The text of ids; bytes that are no valid UTF-8 become U+FFFD."""
-    return b"".join(map(model.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    return b"".join(map(model.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-def piece_blocks(model: Pieces, texts: pd.Series, known: dict[str, array]) -> Iterator[pd.DataFrame]:
+def piece_blocks(model: Pieces, texts: pd.Series, known: dict[str, bytes]) -> Iterator[pd.DataFrame]:
     """``ids`` and ``restored`` of texts, block by block, so a process never holds those of a whole batch."""
     for at in range(0, len(texts), BLOCK):
         block = texts.iloc[at : at + BLOCK]
         ids = encode(model, block.fillna("").tolist(), known)
-        out = [(None, None) if missing else (np.array(i, dtype=np.int32), decode(model, i)) for i, missing in zip(ids, block.isna())]
+        out = [(None, None) if missing else (i, decode(model, i)) for i, missing in zip(ids, block.isna())]
         yield pd.DataFrame(out, columns=["ids", "restored"])
 
 

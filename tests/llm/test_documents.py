@@ -180,6 +180,24 @@ def test_sentencepiece_ids_equal_the_library(spark, odd_documents):
         assert r.ids == (None if r.text is None else model.encode(r.text)) and r.restored == r.text
 
 
+def test_words_that_begin_alike_share_their_steps(monkeypatch):
+    file, checked, check = tokenizer_file("piece_bpe_32k.model"), [], pieces.stays_apart
+    monkeypatch.setattr(pieces, "stays_apart", lambda model, left, right: checked.append(len(left)) or check(model, left, right))
+    words = [f"international{a}{b}" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrstuvwxyz"]
+    found = pieces.encode(pieces.read_pieces(file), [" ".join(words)], {})
+    assert found[0].tolist() == sentencepiece.SentencePieceProcessor(model_file=file).encode(" ".join(words))
+    assert sum(checked) < 5 * len(words)
+
+
+def test_pieces_of_mixed_scripts_equal_the_library():
+    """The texts are random characters made up for the test, many without any space."""
+    file, rng = tokenizer_file("piece_bpe_32k.model"), random.Random(9)
+    parts = ["a", "th", "er", "ing", "é", "漢", "字", "の", "ไ", "ท", "🙂", "\n", "  ", " ", ".", "12", "\u00a0", "ж", "ение"]
+    texts = ["".join(rng.choices(parts if i % 2 else [p for p in parts if not p.isspace()], k=rng.choice([1, 3, 30, 31, 32, 33, 400]))) for i in range(400)]
+    model, library = pieces.read_pieces(file), sentencepiece.SentencePieceProcessor(model_file=file)
+    assert [i.tolist() for i in pieces.encode(model, texts, {})] == library.encode(texts)
+
+
 def test_pieces_of_a_long_batch_come_in_blocks():
     model = pieces.read_pieces(tokenizer_file("piece_bpe_32k.model"))
     texts = pd.Series([None if i % 7 == 0 else f"text number {i}" for i in range(2 * pieces.BLOCK + 3)])
