@@ -12,15 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from estatebook.schemas import CONTRACTS, TableContract
-from estatebook.sources.csv_records import BOM, csv_records, field_count, fields
-
-# A quoted stretch of a line, which may stay open at its end.
-QUOTED = r'"[^"]*+"?'
+from estatebook.sources.csv_records import BOM, QUOTED, csv_records, field_count, fields, record_widths
 
 
 def _fs(spark: SparkSession, path: str):
@@ -152,8 +149,8 @@ def bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line whose field count differs from its file's header.
 
     A quoted field may hold line breaks; its lines count as one, with one number.
-    Nothing is sorted beyond one file split: counts per split (one row each) tell
-    how many lines, and whether an open quote, come before it.  An empty file, or one whose
+    No text is sorted or moved: each task counts the fields of its own lines, and
+    only the counts of neighbouring records that differ leave it.  An empty file, or one whose
     first line is not its table's header, gives one row with line 0 and field
     count 0.  A ``<table>.csv`` folder of part files reports each part as
     ``<table>.csv/<part>``.
@@ -180,33 +177,20 @@ def bad_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
                   F.concat(F.lit(name + "/"), F.substring_index(F.col("file_path"), "/", -1)))
             .otherwise(label)
         )
+    value = F.col("value")
+    quotes = _occurrences(value, '"')
+    commas = lambda text: _occurrences(F.regexp_replace(text, QUOTED, ""), ",")
     lines = spark.read.text([p for _, p in entries]).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("mid"),
-        F.regexp_replace("value", "^" + BOM, "").alias("value"),
-    ).withColumn("file_name", label).withColumn("quotes", _occurrences(F.col("value"), '"'))
-    inside = Window.partitionBy("file_name", "block").orderBy("mid")
-    earlier = inside.rowsBetween(Window.unboundedPreceding, -1)
-    lines = _with_earlier(lines, "quotes").withColumn(
-        "open", (F.col("before") + F.coalesce(F.sum("quotes").over(earlier), F.lit(0))) % 2 == 1
-    )
-    unquoted = F.regexp_replace(F.when(F.col("open"), F.concat(F.lit('"'), "value")).otherwise(F.col("value")), QUOTED, "")
-    parts = lines.select(
-        "file_name", "block", "mid", (~F.col("open")).cast("long").alias("starts"), _occurrences(unquoted, ",").alias("commas")
-    )
-    records = _with_earlier(parts, "starts").withColumn(
-        "line_index", F.col("before") + F.sum("starts").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - 1
-    )
-    counted = records.groupBy("file_name", "line_index").agg((F.sum("commas") + 1).cast("int").alias("field_count"))
-    headers = counted.where(F.col("line_index") == 0).select("file_name", F.col("field_count").alias("expected_count"))
-    bad = (
-        counted.where(F.col("line_index") > 0)
-        .join(headers, "file_name")
-        .where(F.col("field_count") != F.col("expected_count"))
-    )
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"), (quotes % 2 == 1).alias("odd"),
+        F.when(quotes == 0, _occurrences(value, ",")).otherwise(commas(value)).alias("commas"),
+        F.when(quotes == 0, 0).otherwise(commas(F.concat(F.lit('"'), value))).alias("commas_inside"),
+    ).select(label.alias("file"), "block", "odd", "commas", "commas_inside")
+    counted = record_widths(lines)
+    headers = counted.where("line_number = 0").select("file", F.col("field_count").alias("expected_count"))
+    bad = counted.join(F.broadcast(headers), "file").where("field_count != expected_count")
     return bad.select(
-        "file_name", F.col("line_index").alias("line_number"), "field_count", "expected_count"
+        F.col("file").alias("file_name"), F.explode(F.expr("sequence(line_number, line_number + records - 1)")).alias("line_number"),
+        "field_count", "expected_count"
     ).unionByName(missing)
 
 
@@ -214,13 +198,6 @@ def _occurrences(text: Column, char: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
 
 
-def _with_earlier(lines: DataFrame, count: str) -> DataFrame:
-    """Add ``before``: the sum of ``count`` over all splits of the same file before a line's own."""
-    sums = lines.groupBy("file_name", "block").agg(F.sum(count).alias("n"))
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return lines.join(sums.select("file_name", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), ["file_name", "block"])
-
-
 def write_csv(df: DataFrame, path: str, header_names: Mapping[str, str] | None = None) -> None:
     """Write ``df`` as headered CSV that reads back unchanged.
 

@@ -97,6 +97,48 @@ def csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     return found.where("part IS NULL").select("file", "record").union(joined).withColumn("record", F.regexp_replace("record", "\r$", ""))
 
 
+def width_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The commas of a split's records, one row for neighbours with equally many.
+
+    ``first`` numbers the records that begin in the split, from 0.  A record that
+    began before a batch of lines, or stays open at its end, comes in parts, each with
+    ``records`` 0; a part that began in an earlier split has number -1.
+    """
+    now, inside, begun = None, False, 0
+    for batch in batches:
+        out = []
+        for key, lines in batch.groupby(["file", "block"], sort=False):
+            if key != now:
+                now, inside, begun = key, bool(lines["inside"].iat[0]), 0
+            within = np.logical_xor.accumulate(np.append(inside, lines["odd"].to_numpy(dtype=bool)))
+            number = begun + np.cumsum(~within[:-1]) - 1
+            own = np.flatnonzero(np.diff(number, prepend=number[0] - 1))
+            commas = np.add.reduceat(np.where(within[:-1], lines["commas_inside"], lines["commas"]), own)
+            part = np.zeros(len(own), dtype=bool)
+            part[0], part[-1] = inside, within[-1] or (inside and len(own) == 1)
+            runs = np.flatnonzero((np.diff(commas, prepend=-1) != 0) | part | np.append(False, part[:-1]))
+            sizes = np.where(part[runs], 0, np.diff(runs, append=len(own)))
+            out.append(pd.DataFrame({"file": key[0], "block": key[1], "first": number[own[runs]], "records": sizes, "commas": commas[runs]}))
+            inside, begun = bool(within[-1]), int(number[-1]) + 1
+        yield from out
+
+
+def record_widths(lines: DataFrame) -> DataFrame:
+    """``field_count`` of every record of each ``file``: the number of its first record (``line_number``, the header's is 0), and how many ``records`` from there have it.
+
+    ``lines`` has ``file``, ``block`` and ``odd`` like ``csv_lines``, and each line's commas outside quotes:
+    ``commas`` if it begins outside of them, ``commas_inside`` if it begins inside.
+    """
+    marked = lines.join(F.broadcast(splits_inside_quotes(lines)), ["file", "block"], "left").withColumn("inside", F.coalesce("inside", F.lit(False)))
+    runs = marked.mapInPandas(width_runs, "file string, block long, first long, records long, commas long")
+    begun = runs.groupBy("file", "block").agg(F.max(F.col("first") + F.greatest("records", F.lit(1))).alias("n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = begun.select("file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    placed = runs.join(F.broadcast(before), ["file", "block"]).withColumn("line_number", F.col("before") + F.col("first"))
+    return placed.groupBy("file", "line_number").agg(
+        F.greatest(F.max("records"), F.lit(1)).alias("records"), (F.sum("commas") + 1).cast("int").alias("field_count"))
+
+
 def fields(record: Column, names: list[str]) -> Column:
     """A struct of a record's fields as text, an empty field as null."""
     schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)

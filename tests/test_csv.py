@@ -113,6 +113,29 @@ def test_one_file_with_line_breaks_in_quotes_is_read_by_several_tasks(spark, scr
     assert found == [tuple(v or None for v in r) for r in rows]
 
 
+def test_bad_lines_of_a_large_file_are_found_without_sorting_or_moving_text(spark, scratch):
+    rows, bad = [], []
+    for i in range(1, 6001):
+        row = [f"V{i}", '"two, or\nthree ""lines""\n,"' if i % 3 else "plain", "Cat", "True"]
+        if i == 3000:
+            row[1] = '"' + "line\n," * 9000 + '"'
+        if i % 1000 in (0, 1, 7):
+            row = row[:3] if i % 2 else [*row, "", "more"]
+            bad.append(("vendor_master.csv", i, len(row), 4))
+        rows.append(",".join(row))
+    _write(f"{scratch}/vendor_master.csv", BOM + ",".join(VENDOR_MASTER.column_names) + "\n" + "\n".join(rows) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        found = csv_io.bad_csv_lines(spark, scratch)
+        assert sorted(map(tuple, found.collect())) == bad
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and not any("value" in line or "mid" in line for line in windows)
+
+
 def test_a_delivery_is_taken_in_table_by_table(spark, scratch):
     contracts = {name: CONTRACTS[name] for name in ("vendor_master", "property_managers", "work_orders", "tenants", "monthly_summary_inputs")}
     _write(f"{scratch}/vendor_master.csv", 'synthetic_record,vendor_id,more,vendor_name,default_invoice_category\nTrue,V1,x,"a\nb",HVAC\n')
